@@ -11,7 +11,7 @@ DEFAULTS = {"min_user": 60, "min_product": 1200}
 
 CLEAN_REVIEWS = """
 with r as (select user_id, parent_asin as product_id, case when isnan(rating) then null else rating end as rating,
-                  text, file_row_number as seq from reviews)
+                  text, row_number() over () - 1 as seq from reviews)
 select user_id, product_id, rating, text, min(seq) as first_seq
 from r where user_id is not null and product_id is not null and rating is not null and text is not null
 group by all
@@ -24,7 +24,7 @@ with d as (select distinct parent_asin as product_id, main_category, average_rat
              and rating_number is not null and price is not null and categories is not null)
 select product_id, lower(regexp_replace(main_category, '^\\s+|\\s+$', '', 'g')) as main_category,
        average_rating, rating_number, price,
-       list_transform(categories, c -> lower(regexp_replace(c, '^\\s+|\\s+$', '', 'g'))) as categories
+       list_transform(categories, lambda c: lower(regexp_replace(c, '^\\s+|\\s+$', '', 'g'))) as categories
 from d
 """
 
@@ -94,15 +94,18 @@ where du.d >= {{min_degree}} and dp.d >= {{min_degree}}
 HOLDOUT_EDGES = f"""
 with el as ({ELIGIBLE_EDGES}),
      n as (select least(cast(floor((select count(*) from ({EDGES})) * {{fraction}}) as bigint),
-                        (select count(*) from el)) as n)
-select user_id, product_id from el
-order by md5('{{seed}}|split|' || user_id || '|' || product_id), user_id, product_id
-limit (select n from n)
+                        (select count(*) from el)) as n),
+     ranked as (select user_id, product_id,
+                       row_number() over (order by md5('{{seed}}|split|' || user_id || '|' || product_id),
+                                                   user_id, product_id) as rn
+                from el)
+select user_id, product_id from ranked where rn <= (select n from n)
 """
 
 TRAINING_GRAPH = f"""
-select user_id, product_id from ({EDGES}) e
-where not exists (select 1 from ({HOLDOUT_EDGES}) h where h.user_id = e.user_id and h.product_id = e.product_id)
+select e.user_id, e.product_id from ({EDGES}) e
+left join ({HOLDOUT_EDGES}) h on h.user_id = e.user_id and h.product_id = e.product_id
+where h.user_id is null
 """
 
 PRODUCT_SIMILARITY = f"""
@@ -129,7 +132,7 @@ with tr as ({TRAINING_GRAPH}), ps as ({PRODUCT_SIMILARITY}),
 select tr.user_id, sym.dst as product_id, sum(sym.s) as score
 from tr join sym on sym.src = tr.product_id
 where sym.dst in (select product_id from prods)
-  and not exists (select 1 from tr t2 where t2.user_id = tr.user_id and t2.product_id = sym.dst)
+  and (tr.user_id, sym.dst) not in (select (user_id, product_id) from tr)
 group by all
 """
 
@@ -161,7 +164,10 @@ ORACLE_SQL = {
     "eligible_edges": render(ELIGIBLE_EDGES),
     "holdout_edges": render(HOLDOUT_EDGES),
     "training_graph": render(TRAINING_GRAPH),
-    "product_similarity": render(PRODUCT_SIMILARITY),
+    "candidate_pairs": render(f"select product_u, product_v, common from ({PRODUCT_SIMILARITY})"),
+    "adamic_adar": render(f"select product_u, product_v, AA_score from ({PRODUCT_SIMILARITY})"),
+    "jaccard_similarity": render(f"select product_u, product_v, jaccard from ({PRODUCT_SIMILARITY})"),
+    "product_similarity": render(f"select product_u, product_v, AA_score, jaccard from ({PRODUCT_SIMILARITY})"),
     "item_scores_sum": render(ITEM_SCORES_SUM),
     "top_k_recommendations": render(TOP_K),
 }
