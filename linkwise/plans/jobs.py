@@ -33,6 +33,11 @@ from linkwise.sources.schemas import EXPERIMENT_SCHEMA, TOPK_SCHEMA
 _PIPELINES: dict = {}
 
 
+def reset_shared_stages() -> None:
+    """Forget the stages shared between jobs, so the next job builds from the raw tables."""
+    _PIPELINES.clear()
+
+
 def pipeline(spark: SparkSession, data_dir: str, min_user: int = DEFAULT_MIN_USER,
              min_product: int = DEFAULT_MIN_PRODUCT, with_sentiment: bool = False) -> ReviewPipeline:
     """Shared pipeline per (session, folder, thresholds), so jobs in one session reuse stages."""
