@@ -37,9 +37,10 @@ DISTANCE_DAMPING = (1.0, 0.95, 0.9)
 NEVER_SO_BOOST = (1.0, 1.5, 1.25)
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
-# The lexicon is turned into map literals; it is a fixed table of tokens and
-# must stay far below this size.
-MAX_LEXICON_TOKENS = 2_000_000
+# The lexicon becomes map literals carried in the plan of every task. It is a
+# fixed word list (about 1,500 rows) that does not grow with the reviews; a
+# larger table is refused rather than shipped inside the plan.
+MAX_LEXICON_TOKENS = 100_000
 
 SENTIMENT_COLS = ["neg", "neu", "pos", "compound"]
 

@@ -80,7 +80,14 @@ def read_counts(spark: SparkSession, table_dir: str, min_user: int = 60, min_pro
 
 
 def process_batch(batch: DataFrame, epoch: int, table_dir: str, edges: bool, counts: bool) -> None:
-    """Handle one micro-batch (idempotent for a given epoch)."""
+    """Handle one micro-batch (idempotent for a given epoch).
+
+    Files may arrive in any order, so a key can first show up with a later
+    stored position than one of its repeats that arrives afterwards. The
+    clean table then gets the earlier position appended, and every pair whose
+    keys changed is recomputed from the clean table, so the edge table never
+    depends on arrival order.
+    """
     spark = batch.sparkSession
     complete = batch.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                            & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("text").isNotNull())
@@ -93,14 +100,14 @@ def process_batch(batch: DataFrame, epoch: int, table_dir: str, edges: bool, cou
     appended.write.mode("overwrite").parquet(f"{table_dir}/clean/epoch={epoch}")
     if edges:
         prev = _latest(spark, f"{table_dir}/edges", EDGE_SCHEMA, before=epoch)
-        batch_edges = new_keys.groupBy("user_id", "product_id").agg(
+        touched = appended.select("user_id", "product_id").distinct()
+        current = read_clean(spark, table_dir, before_epoch=epoch + 1).join(
+            touched, ["user_id", "product_id"], "left_semi")
+        recomputed = current.groupBy("user_id", "product_id").agg(
             F.max_by(F.struct("rating", "text"), "first_seq").alias("v"), F.max("first_seq").alias("last_seq"),
             F.count(F.lit(1)).alias("n_reviews")).select(
-            "user_id", "product_id", "v.rating", "v.text", "last_seq", "n_reviews")
-        merged = prev.unionByName(batch_edges).groupBy("user_id", "product_id").agg(
-            F.max_by(F.struct("rating", "text"), "last_seq").alias("v"), F.max("last_seq").alias("last_seq"),
-            F.sum("n_reviews").alias("n_reviews")).select(
             "user_id", "product_id", "v.rating", "v.text", "last_seq", F.col("n_reviews").cast("long"))
+        merged = prev.join(touched, ["user_id", "product_id"], "left_anti").unionByName(recomputed)
         merged.write.mode("overwrite").parquet(f"{table_dir}/edges/v={epoch}")
     if counts:
         prev = _latest(spark, f"{table_dir}/counts", COUNT_SCHEMA, before=epoch)
@@ -126,12 +133,17 @@ def start_review_stream(spark: SparkSession, source_dir: str, table_dir: str, ch
 
 
 def stage_review_source(spark: SparkSession, data_dir: str, folder: str, rows_per_file: int) -> str:
-    """Write the typed review table as files of ``rows_per_file`` rows: the stream's arrivals."""
+    """Write the typed review table as files of at most ``rows_per_file`` rows: the stream's arrivals.
+
+    Rows are range-partitioned on their stored position across as many tasks
+    as there are files to write, so no task handles the whole table.
+    """
     from linkwise.plans.pipeline import table_path
     from linkwise.sources.files import read_reviews
 
-    store_table(read_reviews(spark, table_path(data_dir, "reviews")).repartitionByRange(1, "seq")
-                .sortWithinPartitions("seq"), folder, rows_per_file)
+    reviews = read_reviews(spark, table_path(data_dir, "reviews"))
+    n_files = max(1, -(-reviews.count() // rows_per_file))
+    store_table(reviews.repartitionByRange(n_files, "seq").sortWithinPartitions("seq"), folder, rows_per_file)
     return folder
 
 
