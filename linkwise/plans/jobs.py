@@ -3,9 +3,9 @@
 ``data_dir`` holds the input tables as Parquet (reviews, products, lexicon,
 experiments). Jobs that store tables write them under the session's work
 folder (see :func:`linkwise.session.workspace_dir`), replacing earlier runs,
-and return what they stored read back. Parameters default to the settings of
-the reference workload: activity thresholds 60 reviews per user and 1,200 per
-product, 10 % of eligible edges held out with minimum degree 2, seed 42.
+and return what they stored read back. Parameters default to the standard
+settings: activity thresholds 60 reviews per user and 1,200 per product, 10 %
+of eligible edges held out with minimum degree 2, seed 42.
 """
 
 from __future__ import annotations

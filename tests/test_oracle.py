@@ -18,7 +18,7 @@ from linkwise.operators import holdout as H
 from linkwise.operators import recommend as R
 from linkwise.operators import similarity as L
 from linkwise.operators.prepare import ENRICHED_COLS, REVIEW_KEY
-from linkwise.plans import reference_sql as Q
+from linkwise.plans import sql_statements as Q
 from linkwise.plans.pipeline import ReviewPipeline
 
 PARAMS = {"min_user": 2, "min_product": 10}
