@@ -24,6 +24,8 @@ class GraphIndex:
     vmap: DataFrame  # type, id, vid
     adj: DataFrame  # src, dst (both directions)
     n: int
+    user_product: DataFrame  # u, p: each edge once, from its user vertex to its product vertex
+    n_edges: int
     adj_self: DataFrame | None = None  # adj plus one (v, v) row per vertex, flagged is_self
 
     def with_self_loops(self) -> DataFrame:
@@ -49,12 +51,14 @@ def index_graph(vertices: DataFrame, edges: DataFrame) -> GraphIndex:
     n = vmap.count()
     users = vmap.where(F.col("type") == "user").select(F.col("id").alias("user_id"), F.col("vid").alias("u"))
     prods = vmap.where(F.col("type") == "product").select(F.col("id").alias("product_id"), F.col("vid").alias("p"))
-    pairs = edges.select("user_id", "product_id").distinct().join(users, "user_id").join(prods, "product_id")
+    pairs = (edges.select("user_id", "product_id").distinct().join(users, "user_id").join(prods, "product_id")
+             .select("u", "p").persist(StorageLevel.MEMORY_AND_DISK))
+    n_edges = pairs.count()
     adj = (pairs.select(F.col("u").alias("src"), F.col("p").alias("dst"))
            .unionByName(pairs.select(F.col("p").alias("src"), F.col("u").alias("dst"))))
     adj = adj.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     adj.count()
-    return GraphIndex(vmap, adj, n)
+    return GraphIndex(vmap, adj, n, pairs, n_edges)
 
 
 def _labelled(g: GraphIndex, df: DataFrame, *cols: str) -> DataFrame:
@@ -164,50 +168,78 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
 
 def eigenvector_centrality(g: GraphIndex, tol: float = 1e-6, max_iter: int = 5000,
                            rounds_per_check: int = 4, comp: DataFrame | None = None) -> DataFrame:
-    """(type, id, eig): unit-length non-negative leading eigenvector of the adjacency matrix.
-
-    Power iteration with (A + I) from the all-equal vector, scaled to unit
-    length after each block of rounds (values grow by at most (1 + max
-    degree) per round in between). Stops when the L1 change of the last round
-    is below N * tol. Components whose spectral radius is below the largest
-    one are then set to 0 and the rest scaled back to unit length.
+    """(type, id, eig): the limit of (A + I)-power iteration from the all-equal vector, at unit length.
+
+    That limit is a non-negative leading eigenvector of A: for each component
+    of largest spectral radius its Perron vector, weighted by its overlap with
+    the start vector; every other vertex gets 0. The graph is bipartite, so the
+    Perron vector is found faster on the user side alone: u <- B B^T u (one
+    user -> product -> user double step) shrinks the error by (l2 / l1)^2 per
+    step, where (A + I) only manages (1 + l2) / (1 + l1). Products then follow
+    as B^T u. Stops when the L1 change of the unit user vector over a double
+    step is below N * tol.
     """
     n = g.n
     if n == 0:
         return _labelled(g, g.vmap.select("vid", F.lit(0.0).alias("eig")), "eig")
-    state = StateKeeper(g.vmap.select("vid", F.lit(1.0 / math.sqrt(n)).alias("x")))
+    up = g.user_product
+    if g.n_edges == 0:
+        return _labelled(g, g.vmap.select("vid", F.lit(1.0 / math.sqrt(n)).alias("eig")), "eig")
+
+    def to_products(users: DataFrame) -> DataFrame:
+        return (up.join(users.withColumnRenamed("vid", "u"), "u")
+                .groupBy(F.col("p").alias("vid")).agg(F.sum("x").alias("x")))
+
+    def to_users(products: DataFrame) -> DataFrame:
+        return (up.join(products.withColumnRenamed("vid", "p"), "p")
+                .groupBy(F.col("u").alias("vid")).agg(F.sum("x").alias("x")))
+
+    state = StateKeeper(up.select(F.col("u").alias("vid")).distinct().select("vid", F.lit(1.0).alias("x")))
     done = 0
     while True:
         if done >= max_iter:
             raise RuntimeError(f"eigenvector centrality did not converge in {max_iter} rounds")
-        cur = state.current.select("vid", "x")
-        steps = min(rounds_per_check, max_iter - done)
-        for _ in range(steps):
-            cur = _spread(g, cur, [F.sum("x").alias("x"),
-                                   F.max(F.when(F.col("is_self"), F.col("x"))).alias("_old")])
-        done += steps
-        raw = state.advance(cur.checkpoint(eager=True))
-        n1, n0 = raw.agg(F.sqrt(F.sum(F.col("x") * F.col("x"))), F.sqrt(F.sum(F.col("_old") * F.col("_old")))).collect()[0]
+        prev = state.current.select("vid", "x")
+        steps = max(1, min(rounds_per_check, (max_iter - done) // 2))
+        cur = prev
+        for i in range(steps):
+            if i == steps - 1:
+                prev = cur
+            cur = to_users(to_products(cur))
+        done += 2 * steps
+        pair = cur.join(prev.withColumnRenamed("x", "_old"), "vid").checkpoint(eager=True)
+        n1, n0 = pair.agg(F.sqrt(F.sum(F.col("x") * F.col("x"))),
+                          F.sqrt(F.sum(F.col("_old") * F.col("_old")))).collect()[0]
         n1, n0 = n1 or 1.0, n0 or 1.0
-        err = raw.agg(F.sum(F.abs(F.col("x") / n1 - F.col("_old") / n0))).collect()[0][0]
-        nxt = raw.select("vid", (F.col("x") / n1).alias("x")).checkpoint(eager=True)
+        err = pair.agg(F.sum(F.abs(F.col("x") / n1 - F.col("_old") / n0))).collect()[0][0]
+        state.advance(pair.select("vid", (F.col("x") / n1).alias("x")))
         state.release_previous()
-        state = StateKeeper(nxt)
         if err < n * tol:
             break
-    final = state.current
+    users = state.current
+    values = (users.select("vid", "x", F.lit(True).alias("is_user"))
+              .unionByName(to_products(users).select("vid", "x", F.lit(False).alias("is_user"))))
     comp = comp if comp is not None else component_ids(g)
-    applied = _spread(g, final, [F.sum("x").alias("y"), F.max(F.when(F.col("is_self"), F.col("x"))).alias("x")])
-    per_comp = (applied.join(comp, "vid").groupBy("comp")
-                .agg(F.sum(F.col("y") * F.col("y")).alias("yy"), F.sum(F.col("x") * F.col("x")).alias("xx"))
-                .where(F.col("xx") > 0)
-                .select("comp", F.sqrt(F.col("yy") / F.col("xx")).alias("mu"), "xx")
+    user_x = F.when(F.col("is_user"), F.col("x"))
+    prod_x = F.when(~F.col("is_user"), F.col("x"))
+    per_comp = (values.join(comp, "vid").groupBy("comp")
+                .agg(F.sum(user_x * user_x).alias("uu"), F.sum(prod_x * prod_x).alias("pp"),
+                     F.sum(user_x).alias("su"), F.sum(prod_x).alias("sp"))
+                .where((F.col("uu") > 0) & (F.col("pp") > 0))
+                .select("comp", F.sqrt(F.col("pp") / F.col("uu")).alias("radius"),
+                        (F.sqrt(F.lit(2.0)) * F.sqrt("uu")).alias("nu"),
+                        (F.sqrt(F.lit(2.0)) * F.sqrt("pp")).alias("np"), "su", "sp")
                 .checkpoint(eager=True))
-    mu_max = per_comp.agg(F.max("mu")).collect()[0][0]
-    lead = per_comp.where(F.col("mu") >= mu_max * (1 - 1e-7))
-    scale = math.sqrt(lead.agg(F.sum("xx")).collect()[0][0] or 1.0)
-    out = (final.join(comp, "vid").join(lead.select("comp", F.lit(True).alias("_lead")), "comp", "left")
-           .select("vid", F.when(F.col("_lead"), F.col("x") / scale).otherwise(0.0).alias("eig")))
+    top = per_comp.agg(F.max("radius")).collect()[0][0]
+    # overlap of each leading component's unit Perron vector with the all-equal start vector
+    lead = (per_comp.where(F.col("radius") >= top * (1 - 1e-7))
+            .select("comp", "nu", "np", ((F.col("su") / F.col("nu") + F.col("sp") / F.col("np"))
+                                         / math.sqrt(n)).alias("w")))
+    scale = math.sqrt(lead.agg(F.sum(F.col("w") * F.col("w"))).collect()[0][0] or 1.0)
+    weighted = values.join(comp, "vid").join(lead, "comp").select(
+        "vid", (F.col("w") / scale * F.col("x") / F.when(F.col("is_user"), F.col("nu")).otherwise(F.col("np")))
+        .alias("eig"))
+    out = g.vmap.select("vid").join(weighted, "vid", "left").select("vid", F.coalesce("eig", F.lit(0.0)).alias("eig"))
     return _labelled(g, out, "eig")
 
 
