@@ -8,6 +8,7 @@ the target vertex; the driver only sees convergence scalars.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -16,16 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwise.operators.indexing import with_dense_index
-from linkwise.operators.iterate import StateKeeper
+from linkwise.operators.iterate import StateKeeper, static_plans
+
+
+# Adjacency rows per task in the rounds of an iteration (about 50 MB of state
+# and messages); small graphs run in few tasks, large ones in up to the
+# session's shuffle partitions.
+ADJACENCY_ROWS_PER_TASK = 2_000_000
+
+# Up to this many rows, the state of a round (a few numbers per row, under
+# 40 MB) is broadcast instead of shuffled to the adjacency.
+BROADCAST_STATE_ROWS = 1_000_000
 
 
 @dataclass
 class GraphIndex:
     vmap: DataFrame  # type, id, vid
-    adj: DataFrame  # src, dst (both directions)
+    adj: DataFrame  # src, dst, salt (both directions)
     n: int
     user_product: DataFrame  # u, p: each edge once, from its user vertex to its product vertex
     n_edges: int
+    hot: DataFrame  # vid, salts: hub vertices whose edges are split over several salts
+    partitions: int  # tasks per round; the adjacency is hash-partitioned on (src, salt) into this many
+    broadcast_rows: int = BROADCAST_STATE_ROWS  # largest state that is broadcast rather than shuffled
     adj_self: DataFrame | None = None  # adj plus one (v, v) row per vertex, flagged is_self
 
     def with_self_loops(self) -> DataFrame:
@@ -37,43 +51,97 @@ class GraphIndex:
         the plan doubling.
         """
         if self.adj_self is None:
-            selfs = self.vmap.select(F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(True).alias("is_self"))
-            self.adj_self = (self.adj.select("src", "dst", F.lit(False).alias("is_self")).unionByName(selfs)
-                             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+            selfs = _with_salt(self.vmap.select(F.col("vid").alias("src"), F.col("vid").alias("dst"),
+                                                F.lit(True).alias("is_self")), self.hot)
+            self.adj_self = (self.adj.select("src", "dst", "salt", F.lit(False).alias("is_self")).unionByName(selfs)
+                             .repartition(self.partitions, "src", "salt").checkpoint(eager=True))
         return self.adj_self
 
 
-def index_graph(vertices: DataFrame, edges: DataFrame) -> GraphIndex:
-    """Number vertices by their 'type|id' label and turn edges into number pairs."""
+def _with_salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``salt``: 0, or for a hub source a hash of the target into one of its salts."""
+    spread = F.pmod(F.xxhash64("dst"), F.size("salts")).cast("int")
+    return (rows.join(F.broadcast(hot.withColumnRenamed("vid", "src")), "src", "left")
+            .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(spread)).drop("salts"))
+
+
+
+def index_graph(vertices: DataFrame, edges: DataFrame, partitions: int | None = None,
+                broadcast_rows: int = BROADCAST_STATE_ROWS) -> GraphIndex:
+    """Number vertices by their 'type|id' label and turn edges into number pairs.
+
+    A hub (one product may carry a third of all reviews) would put all of its
+    edges into one task of every round. A vertex whose degree exceeds an even
+    share of the adjacency over ``partitions`` tasks (default: the shuffle
+    partitions) has its edges split over ceil(degree / share) salts, and its
+    state is copied once per salt when it is sent. Fewer than ``partitions``
+    vertices can exceed the share, so the hub table has a proven bound and
+    is broadcast.
+    """
+    spark = vertices.sparkSession
     labelled = vertices.select("type", "id", F.concat_ws("|", "type", "id").alias("label"))
-    vmap = with_dense_index(labelled, ["label"], "vid").select("type", "id", "vid")
-    vmap = vmap.persist(StorageLevel.MEMORY_AND_DISK)
+    # Index tables are written to the checkpoint folder: every round reads
+    # them, a lost executor cannot take them along, and their plans are leaves,
+    # so building a round does not re-analyse the whole preparation pipeline.
+    vmap = with_dense_index(labelled, ["label"], "vid").select("type", "id", "vid").checkpoint(eager=True)
     n = vmap.count()
     users = vmap.where(F.col("type") == "user").select(F.col("id").alias("user_id"), F.col("vid").alias("u"))
     prods = vmap.where(F.col("type") == "product").select(F.col("id").alias("product_id"), F.col("vid").alias("p"))
     pairs = (edges.select("user_id", "product_id").distinct().join(users, "user_id").join(prods, "product_id")
-             .select("u", "p").persist(StorageLevel.MEMORY_AND_DISK))
+             .select("u", "p").checkpoint(eager=True))
     n_edges = pairs.count()
-    adj = (pairs.select(F.col("u").alias("src"), F.col("p").alias("dst"))
-           .unionByName(pairs.select(F.col("p").alias("src"), F.col("u").alias("dst"))))
-    adj = adj.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    adj.count()
-    return GraphIndex(vmap, adj, n, pairs, n_edges)
+    parts = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              max(1, math.ceil(2 * n_edges / ADJACENCY_ROWS_PER_TASK)))
+    share = max(1, math.ceil(2 * n_edges / parts))
+    directed = (pairs.select(F.col("u").alias("src"), F.col("p").alias("dst"))
+                .unionByName(pairs.select(F.col("p").alias("src"), F.col("u").alias("dst"))))
+    hot = (directed.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("d"))
+           .where(F.col("d") > share)
+           .select("vid", F.sequence(F.lit(0), F.least(F.ceil(F.col("d") / share), F.lit(parts)).cast("int") - 1)
+                   .alias("salts"))
+           .checkpoint(eager=True))
+    adj = _with_salt(directed, hot).repartition(parts, "src", "salt").checkpoint(eager=True)
+    return GraphIndex(vmap, adj, n, pairs, n_edges, hot, parts, broadcast_rows)
+
+
+def _iterative(fn):
+    """Run an iteration over a graph index with statically planned rounds."""
+    @functools.wraps(fn)
+    def run(g: GraphIndex, *args, **kwargs):
+        with static_plans(g.vmap.sparkSession, g.partitions):
+            return fn(g, *args, **kwargs)
+    return run
 
 
 def _labelled(g: GraphIndex, df: DataFrame, *cols: str) -> DataFrame:
     return g.vmap.join(df, "vid").select("type", "id", *cols)
 
 
+def _send(g: GraphIndex, state: DataFrame, adj: DataFrame | None = None, rows_per_vertex: int = 1) -> DataFrame:
+    """Adjacency rows (src, dst, ...) joined with the state of their source vertex.
+
+    When the state has at most ``g.broadcast_rows`` rows (bounded by the
+    vertex count times ``rows_per_vertex``, both known exactly), it is sent
+    whole to every task and the round shuffles only its messages. Otherwise
+    it is shuffled to the adjacency's partitioning, a hub's state row copied
+    once per salt so its edges are met by as many tasks as it has salts.
+    """
+    adj = g.adj if adj is None else adj
+    if g.n * rows_per_vertex <= g.broadcast_rows:
+        return adj.join(F.broadcast(state.withColumnRenamed("vid", "src")), "src")
+    salted = (state.join(F.broadcast(g.hot), "vid", "left")
+              .select("*", F.explode(F.coalesce("salts", F.array(F.lit(0)))).alias("salt")).drop("salts"))
+    return adj.join(salted.withColumnRenamed("vid", "src"), ["src", "salt"])
+
+
 def _spread(g: GraphIndex, state: DataFrame, aggs) -> DataFrame:
     """Join the state to the adjacency with self rows and aggregate per target vertex."""
-    adj = g.with_self_loops()
-    return (adj.join(state.withColumnRenamed("vid", "src"), "src")
-            .groupBy(F.col("dst").alias("vid")).agg(*aggs))
+    return _send(g, state, g.with_self_loops()).groupBy(F.col("dst").alias("vid")).agg(*aggs)
 
 
 # ----------------------------------------------------------------- components
 
+@_iterative
 def component_ids(g: GraphIndex, rounds_per_check: int = 4, max_rounds: int = 10_000) -> DataFrame:
     """(vid, comp): comp is the smallest vertex number of the component.
 
@@ -95,7 +163,7 @@ def component_ids(g: GraphIndex, rounds_per_check: int = 4, max_rounds: int = 10
                   .select(F.col("a.vid").alias("vid"),
                           F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
                           F.col("a._prev").alias("_prev")))
-        nxt = state.advance(jumped.checkpoint(eager=True))
+        nxt = state.advance(jumped.checkpoint(eager=True), written=True)
         changed = nxt.where(F.col("comp") != F.col("_prev")).count()
         state.release_previous()
         if changed == 0:
@@ -122,6 +190,7 @@ def largest_component_size(g: GraphIndex) -> int:
 
 # ------------------------------------------------------------------ pagerank
 
+@_iterative
 def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100,
              rounds_per_check: int = 4) -> DataFrame:
     """(type, id, pagerank): fixed point of the damped random walk.
@@ -155,7 +224,7 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
             ]).select("vid", (alpha * F.col("c") + spread + (1 - alpha) / n).alias("x"), "inv", "_old")
             x_iso = spread + (1 - alpha) / n
         done += steps
-        nxt = state.advance(cur.checkpoint(eager=True))
+        nxt = state.advance(cur.checkpoint(eager=True), written=True)
         err, total = nxt.agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).collect()[0]
         state.release_previous()
         if err < n * tol:
@@ -166,6 +235,7 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
 
 # --------------------------------------------------------------- eigenvector
 
+@_iterative
 def eigenvector_centrality(g: GraphIndex, tol: float = 1e-6, max_iter: int = 5000,
                            rounds_per_check: int = 4, comp: DataFrame | None = None) -> DataFrame:
     """(type, id, eig): the limit of (A + I)-power iteration from the all-equal vector, at unit length.
@@ -182,19 +252,15 @@ def eigenvector_centrality(g: GraphIndex, tol: float = 1e-6, max_iter: int = 500
     n = g.n
     if n == 0:
         return _labelled(g, g.vmap.select("vid", F.lit(0.0).alias("eig")), "eig")
-    up = g.user_product
     if g.n_edges == 0:
         return _labelled(g, g.vmap.select("vid", F.lit(1.0 / math.sqrt(n)).alias("eig")), "eig")
 
     def to_products(users: DataFrame) -> DataFrame:
-        return (up.join(users.withColumnRenamed("vid", "u"), "u")
-                .groupBy(F.col("p").alias("vid")).agg(F.sum("x").alias("x")))
+        return _send(g, users).groupBy(F.col("dst").alias("vid")).agg(F.sum("x").alias("x"))
 
-    def to_users(products: DataFrame) -> DataFrame:
-        return (up.join(products.withColumnRenamed("vid", "p"), "p")
-                .groupBy(F.col("u").alias("vid")).agg(F.sum("x").alias("x")))
+    to_users = to_products
 
-    state = StateKeeper(up.select(F.col("u").alias("vid")).distinct().select("vid", F.lit(1.0).alias("x")))
+    state = StateKeeper(g.user_product.select(F.col("u").alias("vid")).distinct().select("vid", F.lit(1.0).alias("x")))
     done = 0
     while True:
         if done >= max_iter:
@@ -245,6 +311,7 @@ def eigenvector_centrality(g: GraphIndex, tol: float = 1e-6, max_iter: int = 500
 
 # ----------------------------------------------------------------- closeness
 
+@_iterative
 def closeness_centrality(g: GraphIndex, words_per_batch: int = 16, checkpoint_every: int = 1) -> DataFrame:
     """(type, id, closeness) = ((r - 1) / S) * ((r - 1) / (N - 1)); 0 when S = 0.
 
@@ -269,7 +336,7 @@ def closeness_centrality(g: GraphIndex, words_per_batch: int = 16, checkpoint_ev
         batch_stats = []
         while True:
             level += 1
-            nxt = (g.adj.join(frontier.withColumnRenamed("vid", "src"), "src")
+            nxt = (_send(g, frontier, rows_per_vertex=words_per_batch)
                    .groupBy(F.col("dst").alias("vid"), "w").agg(F.bit_or("bits").alias("bits")))
             r = reached.current.withColumnRenamed("bits", "rbits")
             new = (nxt.join(r, ["vid", "w"], "left")

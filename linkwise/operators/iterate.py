@@ -9,6 +9,8 @@ round starts from the written state, and a lost machine costs one round.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -26,10 +28,13 @@ class StateKeeper:
         self._previous = None
         self.current = self._persisted
 
-    def advance(self, new: DataFrame) -> DataFrame:
-        """Make ``new`` the state; it is checkpointed on every ``checkpoint_every``-th round."""
+    def advance(self, new: DataFrame, written: bool = False) -> DataFrame:
+        """Make ``new`` the state; it is checkpointed on every ``checkpoint_every``-th round.
+
+        ``written``: the caller has already checkpointed ``new``.
+        """
         self.round += 1
-        if self.round % self.every == 0:
+        if not written and self.round % self.every == 0:
             new = new.checkpoint(eager=True)
         persisted = new.persist(StorageLevel.MEMORY_AND_DISK)
         self._previous, self._persisted = self._persisted, persisted
@@ -41,3 +46,33 @@ class StateKeeper:
         if self._previous is not None:
             self._previous.unpersist()
             self._previous = None
+
+
+@contextmanager
+def static_plans(spark, partitions: int | None = None):
+    """Run the rounds of an iteration with plans fixed before they start.
+
+    Adaptive execution re-optimises the remaining plan after every stage. A
+    block of chained rounds has a stage per round, so that work grows with
+    the square of the block length (eight rounds of label propagation took
+    ten times longer with it). Iterations do not need it: their joins meet a
+    pre-partitioned adjacency table, and hub vertices are split up front (see
+    :func:`linkwise.operators.centrality.index_graph`). The previous setting
+    is restored afterwards. ``partitions`` sets the shuffle partitions of the
+    rounds to match the adjacency table's partitioning, so a round shuffles
+    only the state and the messages, never the adjacency.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

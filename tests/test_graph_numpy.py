@@ -71,14 +71,20 @@ def _closeness(a):
     return np.array(out)
 
 
-@pytest.fixture(scope="module", params=[3, 11])
+@pytest.fixture(scope="module", params=[(3, None), (11, 32)])
 def case(request, spark):
-    edges, users, products = _random_graph(request.param)
+    seed, partitions = request.param
+    edges, users, products = _random_graph(seed)
     vertices = spark.createDataFrame([(u, "user") for u in users] + [(p, "product") for p in products],
                                      "id string, type string")
     e = spark.createDataFrame(edges, "user_id string, product_id string")
     nodes, a = _dense(edges, users, products)
-    return C.index_graph(vertices, e), nodes, a
+    if partitions is None:
+        return C.index_graph(vertices, e), nodes, a
+    # 32 tasks per round and no broadcast: hubs are split over salts
+    g = C.index_graph(vertices, e, partitions=partitions, broadcast_rows=0)
+    assert g.hot.count() > 0
+    return g, nodes, a
 
 
 def _values(df, col):
