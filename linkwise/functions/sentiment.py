@@ -1,10 +1,12 @@
-"""Rule-based valence sentiment (Hutto and Gilbert, 2014) as column expressions.
+"""Rule-based valence sentiment (Hutto and Gilbert, 2014) as a Spark job over tokens.
 
-Each review is scored where it lies: the text is split into a token array and
-every rule is a higher-order function over that array, so scoring needs no
-shuffle and no Python. The lexicon (a bounded table: words with a valence,
-boosters, dampeners and negations) becomes two map literals shared by every
-task.
+Each text is split into tokens where it lies; the tokens are exploded, each
+carrying its three predecessors and its successor, and all four are looked up
+in the lexicon with broadcast hash joins (the lexicon is a fixed word list of
+a checked size). The rules are then plain column expressions, and the token
+values are summed per text. The tokens of a text stay in the partition of the
+text, so partial aggregation leaves one row per text to shuffle, and the text
+itself is never copied onto its token rows.
 
 Rules, in order, for each token of a lexicon word:
 - its valence; an ALL-CAPS word in mixed-case text moves 0.733 away from zero;
@@ -37,51 +39,20 @@ DISTANCE_DAMPING = (1.0, 0.95, 0.9)
 NEVER_SO_BOOST = (1.0, 1.5, 1.25)
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
-# The lexicon becomes map literals carried in the plan of every task. It is a
-# fixed word list (about 1,500 rows) that does not grow with the reviews; a
-# larger table is refused rather than shipped inside the plan.
+# The lexicon is broadcast to every task. It is a fixed word list (about
+# 1,500 rows) that does not grow with the reviews; a larger table is refused.
 MAX_LEXICON_TOKENS = 100_000
 
 SENTIMENT_COLS = ["neg", "neu", "pos", "compound"]
 
 
-class Lexicon:
-    """Valence words, booster/dampener scalars and negation words as literals."""
-
-    def __init__(self, words: dict[str, float], boosters: dict[str, float], negations: list[str]):
-        self.words = words
-        self.boosters = boosters
-        self.negations = negations
-
-    @classmethod
-    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
-        n = lexicon.count()
-        if n > MAX_LEXICON_TOKENS:
-            raise ValueError(f"lexicon has {n} rows; at most {MAX_LEXICON_TOKENS} are supported")
-        words, boosters, negations = {}, {}, []
-        for r in lexicon.select(F.lower("token").alias("token"), "valence", "kind").collect():
-            if r.kind == "word":
-                words[r.token] = float(r.valence)
-            elif r.kind in ("booster", "dampener"):
-                boosters[r.token] = float(r.valence)
-            elif r.kind == "negation":
-                negations.append(r.token)
-        return cls(words, boosters, negations)
-
-    def word_map(self) -> Column:
-        return _map_literal(self.words)
-
-    def booster_map(self) -> Column:
-        return _map_literal(self.boosters)
-
-    def negation_array(self) -> Column:
-        return F.lit(sorted(self.negations) or [""])
-
-
-def _map_literal(d: dict[str, float]) -> Column:
-    keys = sorted(d) or ["\u0000"]
-    vals = [d[k] for k in keys] if d else [0.0]
-    return F.map_from_arrays(F.lit(keys), F.lit(vals))
+def checked_lexicon(lexicon: DataFrame) -> DataFrame:
+    """(token, valence, kind) with lower-case tokens, after checking its size."""
+    n = lexicon.count()
+    if n > MAX_LEXICON_TOKENS:
+        raise ValueError(f"lexicon has {n} rows; at most {MAX_LEXICON_TOKENS} are supported")
+    return lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("valence"),
+                          F.lower("kind").alias("kind"))
 
 
 def _is_upper(c: Column) -> Column:
@@ -97,100 +68,115 @@ def tokenize(text: Column) -> Column:
         F.regexp_replace(t, r"^\p{Punct}+|\p{Punct}+$", "")).otherwise(t))
 
 
-def review_sentiment(df: DataFrame, lexicon: Lexicon | DataFrame, text_col: str = "text",
-                     drop_text: bool = False) -> DataFrame:
-    """Add ``neg``, ``neu``, ``pos`` and ``compound`` computed from ``text_col``."""
-    lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon.from_table(lexicon)
-    wmap, bmap, negs = lex.word_map(), lex.booster_map(), lex.negation_array()
-
-    def in_words(tok: Column) -> Column:
-        return F.coalesce(F.map_contains_key(wmap, tok), F.lit(False))
-
-    def booster(tok: Column) -> Column:
-        return F.try_element_at(bmap, tok)
-
-    def negated(tok: Column) -> Column:
-        return F.coalesce(F.array_contains(negs, tok) | tok.contains("n't"), F.lit(False))
-
-    tmp = ["_w", "_l", "_cap", "_v0", "_v1", "_v2", "_v3", "_v4", "_s"]
-    out = df.withColumn("_w", tokenize(F.col(text_col)))
-    out = out.withColumn("_l", F.transform("_w", F.lower))
-    n_upper = F.size(F.filter("_w", _is_upper))
-    out = out.withColumn("_cap", (n_upper > 0) & (n_upper < F.size("_w")))
-    W, L, CAP = F.col("_w"), F.col("_l"), F.col("_cap")
-
-    # Base valence; null marks tokens that take no further rule (not a word,
-    # a booster, or the "kind" of "kind of") and score 0.
-    def base(x: Column, i: Column) -> Column:
-        lx = F.lower(x)
-        kind_of = (lx == "kind") & (F.get(L, i + 1) == "of")
-        v = F.try_element_at(wmap, lx)
-        v = v + F.when(_is_upper(x) & CAP, F.when(v > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)).otherwise(0.0)
-        return F.when(booster(lx).isNull() & ~kind_of, v)
-
-    out = out.withColumn("_v0", F.transform("_w", base))
-
-    def step(s: int, prev: str):
-        def f(v: Column, i: Column) -> Column:
-            j = i - (s + 1)
-            wj, lj = F.get(W, j), F.get(L, j)
-            applies = v.isNotNull() & (i > s) & ~in_words(lj)
-            sc = F.coalesce(booster(lj), F.lit(0.0))
-            sc = F.when(v < 0, -sc).otherwise(sc)
-            sc = F.when(booster(lj).isNotNull() & _is_upper(wj) & CAP,
-                        sc + F.when(v > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)).otherwise(sc)
-            sc = sc * DISTANCE_DAMPING[s]
-            nv = v + sc
-            if s == 0:
-                nv = F.when(negated(F.get(L, i - 1)), nv * NEGATION_SCALAR).otherwise(nv)
-            else:
-                never = F.get(L, i - (s + 1)) == "never"
-                so_this = F.get(L, i - 1).isin("so", "this")
-                if s == 2:
-                    so_this = so_this | F.get(L, i - 2).isin("so", "this")
-                nv = (F.when(never & so_this, nv * NEVER_SO_BOOST[s])
-                      .when(negated(F.get(L, i - (s + 1))), nv * NEGATION_SCALAR).otherwise(nv))
-            return F.when(applies, nv).otherwise(v)
-        return F.transform(prev, f)
-
-    out = out.withColumn("_v1", step(0, "_v0"))
-    out = out.withColumn("_v2", step(1, "_v1"))
-    out = out.withColumn("_v3", step(2, "_v2"))
-
-    def least(v: Column, i: Column) -> Column:
-        l1, l2 = F.get(L, i - 1), F.get(L, i - 2)
-        hit = (i > 0) & (l1 == "least") & ~in_words(l1)
-        keep = (i > 1) & l2.isin("at", "very")
-        return F.when(v.isNotNull() & hit & ~F.coalesce(keep, F.lit(False)), v * NEGATION_SCALAR).otherwise(v)
-
-    out = out.withColumn("_v4", F.transform("_v3", least))
-    but_at = F.array_position(L, "but")  # 1-based; 0 when absent
-    out = out.withColumn("_s", F.transform("_v4", lambda v, i: F.coalesce(v, F.lit(0.0)) * F.when(
-        but_at == 0, 1.0).when(i + 1 < but_at, BUT_BEFORE).when(i + 1 > but_at, BUT_AFTER).otherwise(1.0)))
-
+def _lookup(tokens: DataFrame, lex: DataFrame, col: str, k: int) -> DataFrame:
+    """Add word valence, booster scalar and negation flag of the token in ``col``."""
+    side = lex.select(F.col("token").alias(col),
+                      F.when(F.col("kind") == "word", F.col("valence")).alias(f"_val{k}"),
+                      F.when(F.col("kind").isin("booster", "dampener"), F.col("valence")).alias(f"_boost{k}"),
+                      (F.col("kind") == "negation").alias(f"_negw{k}"))
+    return tokens.join(F.broadcast(side), col, "left")
+
+
+def token_values(tokens: DataFrame) -> DataFrame:
+    """Add ``_s``: the rule-adjusted valence of each token row (0 for tokens that take no rule).
+
+    Each rule step is a column of its own, so a step refers to the previous
+    value instead of repeating its expression.
+    """
+    i, cap = F.col("_i"), F.col("_cap")
+    lex0 = F.col("_val0")
+    v = lex0 + F.when(_is_upper(F.col("_w0")) & cap, F.when(lex0 > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)
+                      ).otherwise(0.0)
+    kind_of = (F.col("_l0") == "kind") & (F.col("_next") == "of")
+    out = tokens.withColumn("_v", F.when(F.col("_boost0").isNull() & ~F.coalesce(kind_of, F.lit(False)), v))
+    for s in range(3):
+        k = s + 1
+        v = F.col("_v")
+        lk, wk, boost = F.col(f"_l{k}"), F.col(f"_w{k}"), F.col(f"_boost{k}")
+        negated = F.coalesce(F.col(f"_negw{k}") | lk.contains("n't"), lk.contains("n't"), F.lit(False))
+        applies = v.isNotNull() & (i > s) & F.col(f"_val{k}").isNull()
+        sc = F.coalesce(boost, F.lit(0.0))
+        sc = F.when(v < 0, -sc).otherwise(sc)
+        sc = F.when(boost.isNotNull() & _is_upper(wk) & cap,
+                    sc + F.when(v > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)).otherwise(sc)
+        nv = v + sc * DISTANCE_DAMPING[s]
+        if s == 0:
+            nv = F.when(negated, nv * NEGATION_SCALAR).otherwise(nv)
+        else:
+            so_this = F.col("_l1").isin("so", "this")
+            if s == 2:
+                so_this = so_this | F.col("_l2").isin("so", "this")
+            never = F.coalesce((lk == "never") & so_this, F.lit(False))
+            nv = F.when(never, nv * NEVER_SO_BOOST[s]).when(negated, nv * NEGATION_SCALAR).otherwise(nv)
+        out = out.withColumn("_v", F.when(applies, nv).otherwise(v))
+    v = F.col("_v")
+    hit = (i > 0) & F.coalesce(F.col("_l1") == "least", F.lit(False)) & F.col("_val1").isNull()
+    keep = (i > 1) & F.coalesce(F.col("_l2").isin("at", "very"), F.lit(False))
+    out = out.withColumn("_v", F.when(v.isNotNull() & hit & ~keep, v * NEGATION_SCALAR).otherwise(v))
+    but_at = F.col("_but")
+    weight = (F.when(but_at == 0, 1.0).when(i + 1 < but_at, BUT_BEFORE).when(i + 1 > but_at, BUT_AFTER)
+              .otherwise(1.0))
+    return out.withColumn("_s", F.when(F.col("_l0").isNotNull(), F.coalesce(F.col("_v"), F.lit(0.0)) * weight))
+
+
+def sentiment_scores(df: DataFrame, lexicon: DataFrame, key: list[str], text_col: str = "text") -> DataFrame:
+    """(key..., neg, neu, pos, compound) for each row of ``df``; ``key`` must identify rows."""
+    lex = checked_lexicon(lexicon)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    n_excl = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(4))
-    n_q = F.length(text) - F.length(F.regexp_replace(text, r"\?", ""))
-    punct = n_excl * EXCLAMATION_STEP + F.when(n_q > 1, F.when(n_q <= 3, n_q * QUESTION_STEP).otherwise(QUESTION_CAP)).otherwise(0.0)
-    S = F.col("_s")
-    total = F.aggregate(S, F.lit(0.0), lambda a, x: a + x)
-    pos_sum = F.aggregate(S, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(0.0))
-    neg_sum = F.aggregate(S, F.lit(0.0), lambda a, x: a + F.when(x < 0, x - 1).otherwise(0.0))
-    neu_cnt = F.aggregate(S, F.lit(0.0), lambda a, x: a + F.when(x == 0, 1.0).otherwise(0.0))
-    out = out.withColumn("_p", punct).withColumn("_t", total)
-    out = out.withColumn("_ps", pos_sum).withColumn("_ns", neg_sum).withColumn("_nu", neu_cnt)
-    P, T_, PS, NS, NU = F.col("_p"), F.col("_t"), F.col("_ps"), F.col("_ns"), F.col("_nu")
+    words = df.select(*key, tokenize(F.col(text_col)).alias("_W"),
+                      F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(4)).alias("_ne"),
+                      (F.length(text) - F.length(F.regexp_replace(text, r"\?", ""))).alias("_nq"))
+    words = words.withColumn("_L", F.transform("_W", F.lower))
+    n_upper = F.size(F.filter("_W", _is_upper))
+    W, L = F.col("_W"), F.col("_L")
+    token = F.transform("_W", lambda x, i: F.struct(
+        i.alias("_i"), x.alias("_w0"), F.get(L, i).alias("_l0"),
+        F.get(L, i - 1).alias("_l1"), F.get(L, i - 2).alias("_l2"), F.get(L, i - 3).alias("_l3"),
+        F.get(W, i - 1).alias("_w1"), F.get(W, i - 2).alias("_w2"), F.get(W, i - 3).alias("_w3"),
+        F.get(L, i + 1).alias("_next")))
+    # Text-level values are computed before the explode: expressions beside a
+    # generator are evaluated once per generated row, which would scan the
+    # whole token array once per token.
+    words = words.select(*key, "_W", "_L", "_ne", "_nq", ((n_upper > 0) & (n_upper < F.size("_W"))).alias("_cap"),
+                         F.array_position(L, "but").alias("_but"))
+    tokens = (words.select(*key, "_ne", "_nq", "_cap", "_but", F.explode_outer(token).alias("_t"))
+              .select(*key, "_ne", "_nq", "_cap", "_but", "_t.*"))
+    for k in range(4):
+        tokens = _lookup(tokens, lex, f"_l{k}", k)
+    tokens = token_values(tokens)
+    s = F.col("_s")
+    per_text = tokens.groupBy(*key).agg(
+        F.count(F.col("_l0")).alias("_n"), F.coalesce(F.sum(s), F.lit(0.0)).alias("_t"),
+        F.coalesce(F.sum(F.when(s > 0, s + 1)), F.lit(0.0)).alias("_ps"),
+        F.coalesce(F.sum(F.when(s < 0, s - 1)), F.lit(0.0)).alias("_ns"),
+        F.count(F.when(s == 0, 1)).cast("double").alias("_nu"),
+        F.first("_ne").alias("_ne"), F.first("_nq").alias("_nq"))
+    P, T_, PS, NS, NU = (F.col("_ne") * EXCLAMATION_STEP + F.when(F.col("_nq") > 1, F.when(
+        F.col("_nq") <= 3, F.col("_nq") * QUESTION_STEP).otherwise(QUESTION_CAP)).otherwise(0.0),
+        F.col("_t"), F.col("_ps"), F.col("_ns"), F.col("_nu"))
     s_adj = F.when(T_ > 0, T_ + P).when(T_ < 0, T_ - P).otherwise(T_)
     compound = F.least(F.greatest(s_adj / F.sqrt(s_adj * s_adj + NORMALIZE_ALPHA), F.lit(-1.0)), F.lit(1.0))
     ps2 = F.when(PS > F.abs(NS), PS + P).otherwise(PS)
     ns2 = F.when(PS < F.abs(NS), NS - P).otherwise(NS)
     denom = ps2 + F.abs(ns2) + NU
-    has = F.size(S) > 0
-    out = out.select(
-        *[c for c in df.columns if not (drop_text and c == text_col)],
+    has = F.col("_n") > 0
+    return per_text.select(
+        *key,
         F.when(has, F.round(F.abs(ns2 / denom), 3)).otherwise(0.0).alias("neg"),
         F.when(has, F.round(F.abs(NU / denom), 3)).otherwise(0.0).alias("neu"),
         F.when(has, F.round(F.abs(ps2 / denom), 3)).otherwise(0.0).alias("pos"),
         F.when(has, F.round(compound, 4)).otherwise(0.0).alias("compound"),
     )
-    return out
+
+
+def review_sentiment(df: DataFrame, lexicon: DataFrame, key: list[str] | str, text_col: str = "text",
+                     drop_text: bool = False) -> DataFrame:
+    """``df`` with ``neg``, ``neu``, ``pos`` and ``compound`` of ``text_col`` added.
+
+    ``key`` names columns that identify the rows of ``df``; the scores are
+    computed per key and joined back on it.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    scores = sentiment_scores(df, lexicon, key, text_col)
+    base = df.drop(text_col) if drop_text else df
+    return base.join(scores, key, "left").select(*base.columns, *SENTIMENT_COLS)

@@ -28,7 +28,7 @@ from linkwise.operators.prepare import ENRICHED_COLS, REVIEW_KEY, select_similar
 from linkwise.plans.pipeline import DEFAULT_MIN_PRODUCT, DEFAULT_MIN_USER, ReviewPipeline, table_path
 from linkwise.session import workspace_dir
 from linkwise.sources import files as S
-from linkwise.sources.schemas import EXPERIMENT_SCHEMA, TOPK_SCHEMA
+from linkwise.sources.schemas import EXPERIMENT_SCHEMA
 
 _PIPELINES: dict = {}
 
@@ -67,11 +67,14 @@ def stage_reviews_parquet(spark, data_dir, rows_per_file: int = 100_000):
                            rows_per_file)
 
 
-def export_tagged_results(spark, data_dir, tag: str = "default", **kw):
-    """Write the training-graph top-k table as headed CSV 'topk__<tag>' and read it back."""
+def export_tagged_results(spark, data_dir, tag: str = "default", base: str = "recommendations_topk",
+                          table: DataFrame | None = None):
+    """Write a result table (by default the top-k recommendations) as headed CSV
+    '<base>__<tag>' and read it back with its declared schema."""
     folder = workspace_dir(spark, "exports")
-    path = S.write_table(training_similarity_recommendations(spark, data_dir, **kw), folder, "recommendations_topk", tag)
-    return S.read_table(spark, path, TOPK_SCHEMA)
+    df = table if table is not None else top_k_recommendations(spark, data_dir)
+    path = S.write_table(df, folder, base, tag)
+    return S.read_table(spark, path, df.schema)
 
 
 # ------------------------------------------------------------------ preparation
@@ -95,7 +98,7 @@ def enrich_reviews(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_produc
 def review_sentiment(spark, data_dir):
     """Sentiment of every clean review (text dropped after scoring)."""
     p = pipeline(spark, data_dir)
-    return score_sentiment(p.clean_reviews, p.lexicon, drop_text=True)
+    return score_sentiment(p.clean_reviews, p.lexicon, "first_seq", drop_text=True)
 
 
 def build_review_subsample(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.functions.sentiment import Lexicon, review_sentiment
+from linkwise.functions.sentiment import sentiment_scores
 from linkwise.operators import graph as G
 from linkwise.operators.centrality import GraphIndex, index_graph
 from linkwise.operators.prepare import activity_filter, clean_products, clean_reviews, enrich_reviews
@@ -52,8 +52,8 @@ class ReviewPipeline:
         return read_products(self.spark, table_path(self.data_dir, "products"))
 
     @cached_property
-    def lexicon(self) -> Lexicon:
-        return Lexicon.from_table(self.spark.read.schema(LEXICON_SCHEMA).parquet(table_path(self.data_dir, "lexicon")))
+    def lexicon(self) -> DataFrame:
+        return self.spark.read.schema(LEXICON_SCHEMA).parquet(table_path(self.data_dir, "lexicon"))
 
     # ------------------------------------------------------------ stages
     @cached_property
@@ -73,7 +73,10 @@ class ReviewPipeline:
         """Review-level rows with catalogue attributes (and sentiment when asked for)."""
         df = enrich_reviews(self.active, self.clean_products)
         if self.with_sentiment:
-            df = review_sentiment(df, self.lexicon)
+            # scored once per clean review (its stored position identifies it)
+            # and joined to the catalogue rows of that review
+            scored = sentiment_scores(self.active.select("first_seq", "text"), self.lexicon, ["first_seq"])
+            df = df.join(scored.withColumnRenamed("first_seq", "review_seq"), "review_seq", "left")
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

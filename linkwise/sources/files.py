@@ -155,8 +155,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(path)
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("enforceSchema", False).csv(path))
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     stray = [c for c in raw.columns if c in ("", "_c0", "Unnamed: 0")]
     raw = raw.drop(*stray)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

@@ -24,7 +24,7 @@ CASES = [
 def scored(spark):
     lex = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
     texts = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "i int, text string")
-    return {r.i: r for r in review_sentiment(texts, lex).collect()}
+    return {r.i: r for r in review_sentiment(texts, lex, "i").collect()}
 
 
 @pytest.mark.parametrize("i", range(len(CASES)))
@@ -43,7 +43,7 @@ def test_shares(scored):
 def test_but_shifts_weight(spark):
     lex = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
     texts = spark.createDataFrame([(0, "good but bad")], "i int, text string")
-    row = review_sentiment(texts, lex).collect()[0]
+    row = review_sentiment(texts, lex, "i").collect()[0]
     # 2 * 0.5 + (-2) * 1.5 = -2
     assert row.compound == pytest.approx(-2 / (4 + 15) ** 0.5, abs=1e-4)
 
@@ -51,4 +51,4 @@ def test_but_shifts_weight(spark):
 def test_text_is_dropped_when_asked(spark):
     lex = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
     texts = spark.createDataFrame([(0, "good")], "i int, text string")
-    assert review_sentiment(texts, lex, drop_text=True).columns == ["i", "neg", "neu", "pos", "compound"]
+    assert review_sentiment(texts, lex, "i", drop_text=True).columns == ["i", "neg", "neu", "pos", "compound"]
