@@ -13,13 +13,15 @@ stop when modularity gains less than ``min_gain``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwise.functions.columns import hash_fraction, sample_key
 from linkwise.functions.columns import parse_price
 from linkwise.operators.indexing import with_dense_index
+from linkwise.operators.iterate import static_plans
 
 
 def _modularity(state: DataFrame, W: DataFrame, m: float, resolution: float) -> float:
@@ -86,9 +88,26 @@ def louvain(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, seed: i
     ``nodes``: (id); ``edges``: (src, dst). Nodes without edges stay alone.
     Communities are numbered 0, 1, ... by size descending, ties by smallest
     member id. ``modularity`` is Q of the returned partition on the input graph.
+
+    The rounds run with statically planned joins, in tasks sized from the
+    edge count (see :func:`linkwise.operators.iterate.static_plans`).
     """
     spark = nodes.sparkSession
-    idx = with_dense_index(nodes.select("id").distinct(), ["id"], "vid").persist(StorageLevel.MEMORY_AND_DISK)
+    n_edges = edges.count()
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                max(1, math.ceil(2 * n_edges / EDGE_ROWS_PER_TASK)))
+    with static_plans(spark, parts):
+        return _louvain(nodes, edges, resolution, seed, min_gain, max_levels, max_rounds)
+
+
+# Weighted edge rows per task in the rounds of Louvain.
+EDGE_ROWS_PER_TASK = 2_000_000
+
+
+def _louvain(nodes: DataFrame, edges: DataFrame, resolution: float, seed: int, min_gain: float,
+             max_levels: int, max_rounds: int) -> DataFrame:
+    spark = nodes.sparkSession
+    idx = with_dense_index(nodes.select("id").distinct(), ["id"], "vid").checkpoint(eager=True)
     und = (edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
            .where(F.col("u") != F.col("v")).distinct())
     ids_u = idx.select(F.col("id").alias("u"), F.col("vid").alias("a"))

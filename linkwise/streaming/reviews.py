@@ -156,11 +156,11 @@ def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch
     return f"{root}/tables"
 
 
-def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 2000, files_per_batch: int = 1):
+def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
     return read_clean(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False, False))
 
 
-def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 2000, files_per_batch: int = 1):
+def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
     return read_edges(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True, False))
 
 
