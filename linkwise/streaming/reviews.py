@@ -164,6 +164,6 @@ def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: in
     return read_edges(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True, False))
 
 
-def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 2000,
+def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000,
                                files_per_batch: int = 1, min_user: int = 60, min_product: int = 1200):
     return read_counts(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False, True), min_user, min_product)
