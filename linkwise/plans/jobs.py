@@ -407,6 +407,25 @@ def _node_features(p: ReviewPipeline) -> DataFrame:
     return p.__dict__[key]
 
 
+def _training_node_features(p: ReviewPipeline, fraction: float, min_degree: int, seed: int) -> DataFrame:
+    """Review-level rows with both ends' measures and communities computed on the training graph.
+
+    Degree, PageRank, closeness, eigenvector centrality and the communities of
+    both projections see only the training edges, so a hidden link cannot
+    raise the features of its own ends.
+    """
+    key = f"_train_features_{fraction}_{min_degree}_{seed}"
+    if key not in p.__dict__:
+        train = H.training_graph(p.edges, _hidden(p, fraction, min_degree, seed)).checkpoint(eager=True)
+        rows = p.enriched.select("user_id", "product_id", "rating",
+                                 F.concat_ws("-", "review_seq", "product_seq").alias("row_key"))
+        measures = graph_measures(p.vertices, train)
+        users = M.louvain(p.user_nodes, G.project_users(train))
+        products = M.louvain(p.product_nodes, G.project_products(train))
+        p.__dict__[key] = P.node_features(rows, measures, users, products).checkpoint(eager=True)
+    return p.__dict__[key]
+
+
 def node_features(spark, data_dir):
     feats = _node_features(pipeline(spark, data_dir)).drop("row_key")
     return stored(feats, "features", "node_features")
@@ -448,11 +467,11 @@ class SupervisedRun:
     """All stages of one supervised run, built once."""
 
     def __init__(self, spark, data_dir, fraction=0.10, min_degree=5, per_positive=2, extra=100,
-                 train_fraction=1.0, seed=42):
+                 train_fraction=1.0, seed=42, leak_free=False):
         p = pipeline(spark, data_dir)
         self.spark = spark
         self.hidden = _hidden(p, fraction, min_degree, seed)
-        feats = _node_features(p)
+        feats = _training_node_features(p, fraction, min_degree, seed) if leak_free else _node_features(p)
         self.positives = P.training_positives(feats, self.hidden).persist(StorageLevel.MEMORY_AND_DISK)
         self.sub = P.subsample_positives(self.positives, train_fraction, seed)
         self.entities = P.entity_features(self.positives, feats, self.hidden).checkpoint(eager=True)
@@ -559,6 +578,26 @@ def supervised_experiment(spark, data_dir, tag: str | None = None):
     return run_experiment(spark, data_dir, _pick(spark, data_dir, "supervised", tag))
 
 
+def leak_free_supervised_experiment(spark, data_dir, tag: str | None = None):
+    """A link-model experiment whose graph features come from the training graph only.
+
+    Same split, sampling, model and evaluation as :func:`supervised_experiment`
+    for the chosen experiments row, but degree, PageRank, closeness,
+    eigenvector centrality and communities are computed without the hidden
+    edges. Metrics are stored and returned under the tag '<tag>__leakfree'.
+    """
+    row = _pick(spark, data_dir, "supervised", tag)
+    run = _supervised(spark, data_dir, fraction=row.test_fraction, min_degree=row.min_degree,
+                      per_positive=row.neg_per_positive, extra=row.extra_candidates, train_fraction=1.0,
+                      seed=row.seed, leak_free=True)
+    run_tag = f"{row.tag}__leakfree"
+    recs = stored(R.top_k(run.scores(), row.top_k), "runs", run_tag, "recommendations_topk")
+    metrics = E.metrics_table(recs, run.hidden, list(row.ks), row.auc_neg_multiplier, row.seed)
+    metrics = stored(metrics.withColumn("pos", F.monotonically_increasing_id()), "runs", run_tag,
+                     "evaluation_metrics")
+    return metrics.orderBy("pos").select(F.lit(run_tag).alias("tag"), "metric", "value")
+
+
 def experiment_grid(spark, data_dir):
     """Every experiments row on one shared review graph; the union of their metrics."""
     out = None

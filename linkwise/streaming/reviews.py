@@ -2,19 +2,24 @@
 
 The source is a folder of typed review files (user_id, product_id, rating,
 text, event_time, seq) as written by ingestion; new files are picked up as
-they land. Each micro-batch is handled by ``foreachBatch`` and writes only
-under folders named by its epoch, reading state only from earlier epochs, so
-a batch replayed after a crash overwrites its own output and nothing is lost
-or counted twice. Progress lives in the query's checkpoint folder.
-
-Three tables are maintained:
+they land. Repeats are recognised in the streaming state store: complete rows
+are grouped by (user_id, product_id, rating, MD5 of text) and a stateful
+function keeps each key's smallest stored position. It emits a key only when
+it is new or when a repeat arrives with an earlier position (files may land
+out of order), so a micro-batch costs work in proportion to its own rows and
+never re-reads the history.
+
+Each micro-batch writes only under folders named by its epoch, so a batch
+replayed after a crash overwrites its own output, and the state store and the
+query's checkpoint resume from the last committed epoch: nothing is lost or
+counted twice. The tables are merged on read:
 - ``clean``: one row per distinct (user_id, product_id, rating, text) with the
-  stored position of its first arrival. A batch appends the keys not seen in
-  earlier epochs (repeats are dropped however far apart they arrive).
-- ``edges``: per (user_id, product_id), the rating and text of the pair's last
-  clean row in stored order and the number of distinct clean rows; each epoch
-  writes a new version merged from the previous one and the batch's new keys.
-- ``counts``: clean rows per user and per product, merged the same way.
+  stored position of its first arrival (smallest over the epochs);
+- ``counts``: per epoch, the new keys per user and per product; a side's
+  count is the sum over epochs;
+- ``edges``: per (user_id, product_id), the rating and text of the pair's
+  last clean row in stored order and the number of distinct clean rows,
+  merged from the clean table and stored when a run ends.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from linkwise.sources.files import store_table
 from linkwise.sources.schemas import REVIEW_SCHEMA
 
 CLEAN_SCHEMA = "user_id string, product_id string, rating double, text string, first_seq bigint, epoch bigint"
-EDGE_SCHEMA = "user_id string, product_id string, rating double, text string, last_seq bigint, n_reviews bigint"
+EDGE_SCHEMA = "user_id string, product_id string, rating double, text string, n_reviews bigint"
 COUNT_SCHEMA = "side string, id string, n bigint"
 
 
@@ -37,97 +42,105 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    p = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _latest(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/v={versions[-1]}")
-
-
-def read_clean(spark: SparkSession, table_dir: str, before_epoch: int | None = None) -> DataFrame:
+def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean review table: one row per key, first_seq the smallest arrival position."""
     path = f"{table_dir}/clean"
     if not _exists(spark, path):
         return spark.createDataFrame([], CLEAN_SCHEMA).drop("epoch")
     df = spark.read.schema(CLEAN_SCHEMA).option("basePath", path).parquet(path)
-    if before_epoch is not None:
-        df = df.where(F.col("epoch") < before_epoch)
     return df.groupBy(*REVIEW_KEY).agg(F.min("first_seq").alias("first_seq"))
 
 
+def merge_edges(clean: DataFrame) -> DataFrame:
+    """Per pair: rating and text of its last clean row in stored order, and its number of clean rows."""
+    return clean.groupBy("user_id", "product_id").agg(
+        F.max_by(F.struct("rating", "text"), "first_seq").alias("v"),
+        F.count(F.lit(1)).cast("long").alias("n_reviews")).select(
+        "user_id", "product_id", "v.rating", "v.text", "n_reviews")
+
+
 def read_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _latest(spark, f"{table_dir}/edges", EDGE_SCHEMA).select(
-        "user_id", "product_id", "rating", "text", "n_reviews")
+    """The stored edge table, or the merge of the clean table when none is stored yet."""
+    path = f"{table_dir}/edges"
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(EDGE_SCHEMA).parquet(path)
+    return merge_edges(read_clean(spark, table_dir))
+
+
+def store_edges(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge the clean table into the edge table keyed by pair, replacing the stored one."""
+    return store_table(merge_edges(read_clean(spark, table_dir)), f"{table_dir}/edges")
 
 
 def read_counts(spark: SparkSession, table_dir: str, min_user: int = 60, min_product: int = 1200) -> DataFrame:
-    c = _latest(spark, f"{table_dir}/counts", COUNT_SCHEMA)
+    path = f"{table_dir}/counts"
+    if not _exists(spark, path):
+        c = spark.createDataFrame([], COUNT_SCHEMA)
+    else:
+        c = (spark.read.schema(COUNT_SCHEMA + ", epoch bigint").option("basePath", path).parquet(path)
+             .groupBy("side", "id").agg(F.sum("n").cast("long").alias("n")))
     thr = F.when(F.col("side") == "user", F.lit(min_user)).otherwise(F.lit(min_product))
     return c.select("side", "id", "n", (F.col("n") >= thr).alias("active"))
 
 
-def process_batch(batch: DataFrame, epoch: int, table_dir: str, edges: bool, counts: bool) -> None:
-    """Handle one micro-batch (idempotent for a given epoch).
-
-    Files may arrive in any order, so a key can first show up with a later
-    stored position than one of its repeats that arrives afterwards. The
-    clean table then gets the earlier position appended, and every pair whose
-    keys changed is recomputed from the clean table, so the edge table never
-    depends on arrival order.
-    """
-    spark = batch.sparkSession
-    complete = batch.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-                           & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("text").isNotNull())
-    fresh = complete.groupBy(*REVIEW_KEY).agg(F.min("seq").alias("first_seq"))
-    seen = read_clean(spark, table_dir, before_epoch=epoch)
-    new_keys = fresh.join(seen.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
-    earlier = (fresh.join(seen.withColumnRenamed("first_seq", "_s"), REVIEW_KEY)
-               .where(F.col("first_seq") < F.col("_s")).select(*REVIEW_KEY, "first_seq"))
-    appended = new_keys.unionByName(earlier).persist()
-    appended.write.mode("overwrite").parquet(f"{table_dir}/clean/epoch={epoch}")
-    if edges:
-        prev = _latest(spark, f"{table_dir}/edges", EDGE_SCHEMA, before=epoch)
-        touched = appended.select("user_id", "product_id").distinct()
-        current = read_clean(spark, table_dir, before_epoch=epoch + 1).join(
-            touched, ["user_id", "product_id"], "left_semi")
-        recomputed = current.groupBy("user_id", "product_id").agg(
-            F.max_by(F.struct("rating", "text"), "first_seq").alias("v"), F.max("first_seq").alias("last_seq"),
-            F.count(F.lit(1)).alias("n_reviews")).select(
-            "user_id", "product_id", "v.rating", "v.text", "last_seq", F.col("n_reviews").cast("long"))
-        merged = prev.join(touched, ["user_id", "product_id"], "left_anti").unionByName(recomputed)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/edges/v={epoch}")
+ARRIVAL_SCHEMA = ("user_id string, product_id string, rating double, text string, first_seq bigint, "
+                  "is_new boolean")
+
+
+def _first_arrivals(key, batches, state):
+    """Per review key: emit it when it is new, or when it arrives with an earlier position."""
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            row = pdf.loc[pdf["seq"].idxmin()]
+            if best is None or row["seq"] < best["seq"]:
+                best = row
+    if best is None:
+        return
+    seq = int(best["seq"])
+    if state.exists:
+        (known,) = state.get
+        if seq >= known:
+            return
+        is_new = False
+    else:
+        is_new = True
+    state.update((seq,))
+    yield pd.DataFrame({"user_id": [best["user_id"]], "product_id": [best["product_id"]],
+                        "rating": [float(best["rating"])], "text": [best["text"]], "first_seq": [seq],
+                        "is_new": [is_new]})
+
+
+def write_epoch(arrivals: DataFrame, epoch: int, table_dir: str, counts: bool) -> None:
+    """Write one micro-batch's new and improved keys (idempotent for a given epoch)."""
+    arrivals = arrivals.persist()
+    arrivals.select(*REVIEW_KEY, "first_seq").write.mode("overwrite").parquet(f"{table_dir}/clean/epoch={epoch}")
     if counts:
-        prev = _latest(spark, f"{table_dir}/counts", COUNT_SCHEMA, before=epoch)
-        sides = new_keys.select(F.explode(F.array(
+        sides = arrivals.where("is_new").select(F.explode(F.array(
             F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id")),
             F.struct(F.lit("product").alias("side"), F.col("product_id").alias("id")))).alias("s")).select("s.*")
-        add = sides.groupBy("side", "id").agg(F.count(F.lit(1)).alias("n"))
-        merged = prev.unionByName(add).groupBy("side", "id").agg(F.sum("n").cast("long").alias("n"))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/counts/v={epoch}")
-    appended.unpersist()
+        (sides.groupBy("side", "id").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{table_dir}/counts/epoch={epoch}"))
+    arrivals.unpersist()
 
 
 def start_review_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, edges: bool = False, counts: bool = False,
-                        available_now: bool = True):
+                        files_per_batch: int = 1, counts: bool = False, available_now: bool = True):
     """Start the ingestion stream; with ``available_now`` it stops when the source is drained."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: process_batch(df, epoch, table_dir, edges, counts)))
+    complete = stream.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                            & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("text").isNotNull())
+    arrivals = (complete.withColumn("_text_md5", F.md5("text"))
+                .groupBy("user_id", "product_id", "rating", "_text_md5")
+                .applyInPandasWithState(_first_arrivals, ARRIVAL_SCHEMA, "first_seq long", "update",
+                                        GroupStateTimeout.NoTimeout))
+    writer = (arrivals.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
+              .foreachBatch(lambda df, epoch: write_epoch(df, epoch, table_dir, counts)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -147,23 +160,24 @@ def stage_review_source(spark: SparkSession, data_dir: str, folder: str, rows_pe
     return folder
 
 
-def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch: int, edges: bool, counts: bool):
+def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch: int, counts: bool):
     checkpoint_dir(spark)
     root = workspace_dir(spark, "streams", new_run_id())
     src = stage_review_source(spark, data_dir, f"{root}/source", rows_per_file)
-    q = start_review_stream(spark, src, f"{root}/tables", f"{root}/checkpoint", files_per_batch, edges, counts)
+    q = start_review_stream(spark, src, f"{root}/tables", f"{root}/checkpoint", files_per_batch, counts)
     q.awaitTermination()
     return f"{root}/tables"
 
 
 def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
-    return read_clean(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False, False))
+    return read_clean(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False))
 
 
 def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
-    return read_edges(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True, False))
+    tables = _run(spark, data_dir, rows_per_file, files_per_batch, False)
+    return store_edges(spark, tables)
 
 
 def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000,
                                files_per_batch: int = 1, min_user: int = 60, min_product: int = 1200):
-    return read_counts(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False, True), min_user, min_product)
+    return read_counts(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True), min_user, min_product)

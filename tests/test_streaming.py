@@ -32,7 +32,7 @@ def streamed(spark, odd_dir):
     for batch in (arrivals[:half], arrivals[half:]):
         for f in batch:
             shutil.copy(os.path.join(staged, f), os.path.join(source, f))
-        S.start_review_stream(spark, source, tables, ckpt, files_per_batch=2, edges=True, counts=True).awaitTermination()
+        S.start_review_stream(spark, source, tables, ckpt, files_per_batch=2, counts=True).awaitTermination()
     return tables
 
 
@@ -52,6 +52,8 @@ def test_edges_equal_batch(spark, streamed, batch_clean):
         "user_id", "product_id", "v.rating", "v.text", "n")
     got = S.read_edges(spark, streamed).collect()
     assert normalized_rows(got) == normalized_rows(expected.collect())
+    stored = S.store_edges(spark, streamed).collect()
+    assert normalized_rows(stored) == normalized_rows(expected.collect())
 
 
 def test_counts_equal_batch(spark, streamed, batch_clean):
