@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwise.functions.columns import parse_price
 from linkwise.operators.graph import projection_degrees
+from linkwise.operators.quantiles import exact_quantiles
 
 PROFILE_COLS = ["average_rating", "rating_number", "price"]
 CORR_COLS = ["rating", "average_rating", "rating_number", "price"]
@@ -34,11 +35,13 @@ def _box(long: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols=PROFILE_COLS) -> DataFrame:
-    """Exact quartiles (linear interpolation), whiskers and outlier counts per (column, rating)."""
+    """Exact quartiles (linear interpolation), whiskers and outlier counts per (column, rating).
+
+    Quartiles come from :func:`exact_quantiles`, so a rating that holds most
+    reviews is never gathered into one task.
+    """
     long = _long_values(df, cols)
-    quart = long.groupBy("column", "rating").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.percentile("x", 0.25).alias("q1"),
-        F.percentile("x", 0.5).alias("median"), F.percentile("x", 0.75).alias("q3"))
+    quart = exact_quantiles(long, ["column", "rating"], "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     return _box(long, quart)
 
 
@@ -100,11 +103,13 @@ def pair_table_degrees(pairs: DataFrame) -> DataFrame:
 
 
 def degree_summary(pairs: DataFrame) -> DataFrame:
-    """(n, mean, p25, p50, p75) of degrees in the pair-table graph."""
-    return pair_table_degrees(pairs).agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.avg("degree").alias("mean"),
-        F.percentile("degree", 0.25).alias("p25"), F.percentile("degree", 0.5).alias("p50"),
-        F.percentile("degree", 0.75).alias("p75"))
+    """(n, mean, p25, p50, p75) of degrees in the pair-table graph (one row)."""
+    deg = pair_table_degrees(pairs)
+    stats = deg.agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg("degree").alias("mean")).withColumn(
+        "_k", F.lit(1))
+    q = exact_quantiles(deg, [], "degree", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n").withColumn(
+        "_k", F.lit(1))
+    return stats.join(q, "_k", "left").select("n", "mean", "p25", "p50", "p75")
 
 
 def degree_histogram(pairs: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ of eligible edges held out with minimum degree 2, seed 42.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from linkwise.sources import files as S
 from linkwise.sources.schemas import EXPERIMENT_SCHEMA
 
 _PIPELINES: dict = {}
+_log = logging.getLogger(__name__)
 
 
 def reset_shared_stages() -> None:
@@ -599,11 +602,24 @@ def leak_free_supervised_experiment(spark, data_dir, tag: str | None = None):
 
 
 def experiment_grid(spark, data_dir):
-    """Every experiments row on one shared review graph; the union of their metrics."""
-    out = None
+    """Every experiments row on one shared review graph; the union of their metrics.
+
+    A row that cannot run (an unknown method, metric or aggregation, or a
+    split that leaves nothing to evaluate) is an error for that row alone: it
+    is reported in the log and contributes no metrics. With no row left the
+    grid itself is an error.
+    """
+    out, failed = None, []
     for row in _experiments(spark, data_dir):
-        m = run_experiment(spark, data_dir, row)
+        try:
+            m = run_experiment(spark, data_dir, row)
+        except ValueError as exc:
+            failed.append(row.tag)
+            _log.warning("experiment %s not run: %s", row.tag, exc)
+            continue
         out = m if out is None else out.unionByName(m)
+    if out is None:
+        raise ValueError(f"no experiment could run (failed: {', '.join(failed)})")
     return out
 
 
