@@ -24,10 +24,19 @@ from linkwise.operators.indexing import with_dense_index
 from linkwise.operators.iterate import static_plans
 
 
-def _modularity(state: DataFrame, W: DataFrame, m: float, resolution: float) -> float:
+# Up to this many nodes, the per-node state (a few numbers per node) is
+# broadcast to the edge table instead of shuffled to it.
+BROADCAST_NODES = 1_000_000
+
+
+def _ship(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def _modularity(state: DataFrame, W: DataFrame, m: float, resolution: float, small: bool = False) -> float:
     """Q of assignment ``state`` (a, c, k, s) on the weighted graph W (a, b, w), both directions."""
-    ca = state.select(F.col("a"), F.col("c").alias("ca"))
-    cb = state.select(F.col("a").alias("b"), F.col("c").alias("cb"))
+    ca = _ship(state.select(F.col("a"), F.col("c").alias("ca")), small)
+    cb = _ship(state.select(F.col("a").alias("b"), F.col("c").alias("cb")), small)
     inside = (W.join(ca, "a").join(cb, "b").where(F.col("ca") == F.col("cb"))
               .agg(F.coalesce(F.sum("w"), F.lit(0.0))).collect()[0][0]) / 2.0
     selfw, sq = (state.groupBy("c").agg(F.sum("k").alias("t"), F.sum("s").alias("s"))
@@ -37,21 +46,21 @@ def _modularity(state: DataFrame, W: DataFrame, m: float, resolution: float) ->
 
 
 def _one_level(state: DataFrame, W: DataFrame, m: float, resolution: float, seed: int, level: int,
-               max_rounds: int):
+               max_rounds: int, small: bool = False):
     """Local moving on one level. Returns (state, q, moved_any)."""
-    q = _modularity(state, W, m, resolution)
+    q = _modularity(state, W, m, resolution, small)
     moved_any = False
     fraction = 1.0
     rnd = 0
     while rnd < max_rounds:
         rnd += 1
         tot = state.groupBy("c").agg(F.sum("k").alias("tot"))
-        cb = state.select(F.col("a").alias("b"), F.col("c"))
+        cb = _ship(state.select(F.col("a").alias("b"), F.col("c")), small)
         links = W.where(F.col("a") != F.col("b")).join(cb, "b").groupBy("a", "c").agg(F.sum("w").alias("kin"))
         own = state.select("a", "c", F.lit(0.0).alias("kin"))
         opts = links.unionByName(own).groupBy("a", "c").agg(F.sum("kin").alias("kin"))
-        me = state.select("a", F.col("c").alias("c0"), "k")
-        opts = (opts.join(me, "a").join(tot, "c")
+        me = _ship(state.select("a", F.col("c").alias("c0"), "k"), small)
+        opts = (opts.join(me, "a").join(_ship(tot, small), "c")
                 .withColumn("tot_x", F.col("tot") - F.when(F.col("c") == F.col("c0"), F.col("k")).otherwise(0.0))
                 .withColumn("gain", 2.0 * m * F.col("kin") - resolution * F.col("k") * F.col("tot_x")))
         best = opts.groupBy("a", "c0").agg(
@@ -70,7 +79,7 @@ def _one_level(state: DataFrame, W: DataFrame, m: float, resolution: float, seed
             moves = pick.select("a", F.col("c1").alias("cn"))
             cand = (state.join(moves, "a", "left")
                     .select("a", F.coalesce("cn", "c").alias("c"), "k", "s").checkpoint(eager=True))
-            q_new = _modularity(cand, W, m, resolution)
+            q_new = _modularity(cand, W, m, resolution, small)
             if q_new > q + 1e-12:
                 state, q, moved_any, accepted = cand, q_new, True, True
                 fraction = min(1.0, fraction * 2)
@@ -106,8 +115,8 @@ EDGE_ROWS_PER_TASK = 2_000_000
 
 def _louvain(nodes: DataFrame, edges: DataFrame, resolution: float, seed: int, min_gain: float,
              max_levels: int, max_rounds: int) -> DataFrame:
-    spark = nodes.sparkSession
     idx = with_dense_index(nodes.select("id").distinct(), ["id"], "vid").checkpoint(eager=True)
+    small = idx.count() <= BROADCAST_NODES
     und = (edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
            .where(F.col("u") != F.col("v")).distinct())
     ids_u = idx.select(F.col("id").alias("u"), F.col("vid").alias("a"))
@@ -125,7 +134,7 @@ def _louvain(nodes: DataFrame, edges: DataFrame, resolution: float, seed: int, m
                  .checkpoint(eager=True))
         q_prev = None
         for level in range(max_levels):
-            state, q, moved = _one_level(state, W, m, resolution, seed, level, max_rounds)
+            state, q, moved = _one_level(state, W, m, resolution, seed, level, max_rounds, small)
             member = member.join(state.select("a", "c"), "a").select("vid", F.col("c").alias("a")).checkpoint(eager=True)
             if not moved or (q_prev is not None and q - q_prev < min_gain):
                 break
