@@ -34,15 +34,21 @@ def _ship(df: DataFrame, small: bool) -> DataFrame:
 
 
 def _modularity(state: DataFrame, W: DataFrame, m: float, resolution: float, small: bool = False) -> float:
-    """Q of assignment ``state`` (a, c, k, s) on the weighted graph W (a, b, w), both directions."""
+    """Q of assignment ``state`` (a, c, k, s) on the weighted graph W (a, b, w), both directions.
+
+    The weight inside communities and the community totals are two one-row
+    aggregates, fetched together in one job.
+    """
     ca = _ship(state.select(F.col("a"), F.col("c").alias("ca")), small)
     cb = _ship(state.select(F.col("a").alias("b"), F.col("c").alias("cb")), small)
     inside = (W.join(ca, "a").join(cb, "b").where(F.col("ca") == F.col("cb"))
-              .agg(F.coalesce(F.sum("w"), F.lit(0.0))).collect()[0][0]) / 2.0
-    selfw, sq = (state.groupBy("c").agg(F.sum("k").alias("t"), F.sum("s").alias("s"))
-                 .agg(F.coalesce(F.sum("s"), F.lit(0.0)), F.coalesce(F.sum(F.col("t") * F.col("t")), F.lit(0.0)))
-                 .collect()[0])
-    return (inside + selfw) / m - resolution * sq / (4.0 * m * m)
+              .agg(F.lit(0).alias("part"), F.coalesce(F.sum("w"), F.lit(0.0)).alias("x"), F.lit(0.0).alias("y")))
+    totals = (state.groupBy("c").agg(F.sum("k").alias("t"), F.sum("s").alias("s"))
+              .agg(F.lit(1).alias("part"), F.coalesce(F.sum("s"), F.lit(0.0)).alias("x"),
+                   F.coalesce(F.sum(F.col("t") * F.col("t")), F.lit(0.0)).alias("y")))
+    got = {r.part: (r.x, r.y) for r in inside.unionByName(totals).collect()}
+    selfw, sq = got[1]
+    return (got[0][0] / 2.0 + selfw) / m - resolution * sq / (4.0 * m * m)
 
 
 def _one_level(state: DataFrame, W: DataFrame, m: float, resolution: float, seed: int, level: int,

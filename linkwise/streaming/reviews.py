@@ -2,12 +2,12 @@
 
 The source is a folder of typed review files (user_id, product_id, rating,
 text, event_time, seq) as written by ingestion; new files are picked up as
-they land. Repeats are recognised in the streaming state store: complete rows
-are grouped by (user_id, product_id, rating, MD5 of text) and a stateful
-function keeps each key's smallest stored position. It emits a key only when
-it is new or when a repeat arrives with an earlier position (files may land
-out of order), so a micro-batch costs work in proportion to its own rows and
-never re-reads the history.
+they land. Repeats are recognised in the streaming state store: a streaming
+aggregation keyed by (user_id, product_id, rating, MD5 of text) keeps each
+key's smallest stored position (files may land out of order) and the batch
+times it was first and last seen, so a micro-batch costs work in proportion
+to its own rows and never re-reads the history; a key first seen in the
+current batch is new.
 
 Each micro-batch writes only under folders named by its epoch, so a batch
 replayed after a crash overwrites its own output, and the state store and the
@@ -83,62 +83,44 @@ def read_counts(spark: SparkSession, table_dir: str, min_user: int = 60, min_pro
     return c.select("side", "id", "n", (F.col("n") >= thr).alias("active"))
 
 
-ARRIVAL_SCHEMA = ("user_id string, product_id string, rating double, text string, first_seq bigint, "
-                  "is_new boolean")
-
-
-def _first_arrivals(key, batches, state):
-    """Per review key: emit it when it is new, or when it arrives with an earlier position."""
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["seq"].idxmin()]
-            if best is None or row["seq"] < best["seq"]:
-                best = row
-    if best is None:
-        return
-    seq = int(best["seq"])
-    if state.exists:
-        (known,) = state.get
-        if seq >= known:
-            return
-        is_new = False
-    else:
-        is_new = True
-    state.update((seq,))
-    yield pd.DataFrame({"user_id": [best["user_id"]], "product_id": [best["product_id"]],
-                        "rating": [float(best["rating"])], "text": [best["text"]], "first_seq": [seq],
-                        "is_new": [is_new]})
-
-
 def write_epoch(arrivals: DataFrame, epoch: int, table_dir: str, counts: bool) -> None:
-    """Write one micro-batch's new and improved keys (idempotent for a given epoch)."""
-    arrivals = arrivals.persist()
-    arrivals.select(*REVIEW_KEY, "first_seq").write.mode("overwrite").parquet(f"{table_dir}/clean/epoch={epoch}")
+    """Write one micro-batch's touched keys and count increments (idempotent for a given epoch).
+
+    ``arrivals`` holds, for every key with rows in the batch, its smallest
+    position so far and the batch times it was first and last seen; a key
+    first seen in this batch is new. The batch output is written once and the
+    count increments are derived from what was written, so the stateful plan
+    runs once per batch.
+    """
+    spark = arrivals.sparkSession
+    clean_path = f"{table_dir}/clean/epoch={epoch}"
+    arrivals.select(*REVIEW_KEY, "first_seq", "_first_seen", "_last_seen").write.mode("overwrite").parquet(clean_path)
     if counts:
-        sides = arrivals.where("is_new").select(F.explode(F.array(
+        new = spark.read.parquet(clean_path).where(F.col("_first_seen") == F.col("_last_seen"))
+        sides = new.select(F.explode(F.array(
             F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id")),
             F.struct(F.lit("product").alias("side"), F.col("product_id").alias("id")))).alias("s")).select("s.*")
         (sides.groupBy("side", "id").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{table_dir}/counts/epoch={epoch}"))
-    arrivals.unpersist()
 
 
 def start_review_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                         files_per_batch: int = 1, counts: bool = False, available_now: bool = True):
-    """Start the ingestion stream; with ``available_now`` it stops when the source is drained."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Start the ingestion stream; with ``available_now`` it stops when the source is drained.
 
+    A streaming aggregation keyed by (user_id, product_id, rating, MD5 of
+    text) keeps each key's smallest position and its text in the state store;
+    in update mode each micro-batch emits only the keys it touched.
+    """
     stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     complete = stream.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                             & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("text").isNotNull())
-    arrivals = (complete.withColumn("_text_md5", F.md5("text"))
+    arrivals = (complete.select("user_id", "product_id", "rating", "text", "seq", F.md5("text").alias("_text_md5"),
+                                F.current_timestamp().alias("_batch_time"))
                 .groupBy("user_id", "product_id", "rating", "_text_md5")
-                .applyInPandasWithState(_first_arrivals, ARRIVAL_SCHEMA, "first_seq long", "update",
-                                        GroupStateTimeout.NoTimeout))
+                .agg(F.min("seq").alias("first_seq"), F.min_by("text", "seq").alias("text"),
+                     F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")))
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
               .foreachBatch(lambda df, epoch: write_epoch(df, epoch, table_dir, counts)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
