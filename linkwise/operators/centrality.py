@@ -12,7 +12,6 @@ import functools
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,7 +191,7 @@ def largest_component_size(g: GraphIndex) -> int:
 
 @_iterative
 def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: int = 100,
-             rounds_per_check: int = 4) -> DataFrame:
+             rounds_per_check: int = 4, absolute_tol: bool = False, rounds: int | None = None) -> DataFrame:
     """(type, id, pagerank): fixed point of the damped random walk.
 
     In an undirected graph the only vertices without out-links are isolated
@@ -200,6 +199,9 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
     the mass they spread is known on the driver for every round without an
     aggregation. Convergence (L1 change below N * tol) is checked after each
     block of rounds; not converging within ``max_iter`` rounds is an error.
+    The N * tol rule loosens as N grows, so ``absolute_tol`` compares the L1
+    change with ``tol`` itself, and ``rounds`` runs exactly that many rounds
+    without a convergence test.
     """
     n = g.n
     if n == 0:
@@ -212,9 +214,11 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
     state = StateKeeper(init)
     x_iso = 1.0 / n
     done = 0
-    while done < max_iter:
+    limit = rounds if rounds is not None else max_iter
+    bound = tol if absolute_tol else n * tol
+    while done < limit:
         cur = state.current.select("vid", "x", "inv")
-        steps = min(rounds_per_check, max_iter - done)
+        steps = min(rounds_per_check, limit - done)
         for _ in range(steps):
             spread = alpha * n_iso * x_iso / n
             cur = _spread(g, cur, [
@@ -227,7 +231,7 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
         nxt = state.advance(cur.checkpoint(eager=True), written=True)
         err, total = nxt.agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).collect()[0]
         state.release_previous()
-        if err < n * tol:
+        if (rounds is None and err < bound) or (rounds is not None and done >= rounds):
             out = nxt.select("vid", (F.col("x") / F.lit(total)).alias("pagerank"))
             return _labelled(g, out, "pagerank")
     raise RuntimeError(f"pagerank did not converge in {max_iter} rounds")

@@ -114,12 +114,10 @@ def build_review_subsample(spark, data_dir, min_user: int = DEFAULT_MIN_USER, mi
 
 
 def _store_graph(p: ReviewPipeline, name: str) -> dict:
-    return {
-        "vertices": stored(p.vertices, name, "vertices"),
-        "edges": stored(p.edges, name, "edges"),
-        "users": stored(p.user_projection, name, "user_projection"),
-        "products": stored(p.product_projection, name, "product_projection"),
-    }
+    t = S.save_graph(workspace_dir(p.spark, name), vertices=p.vertices, edges=p.edges,
+                     user_projection=p.user_projection, product_projection=p.product_projection)
+    return {"vertices": t["vertices"], "edges": t["edges"], "users": t["user_projection"],
+            "products": t["product_projection"]}
 
 
 def build_review_graph(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):

@@ -180,3 +180,32 @@ def _guess_format(path: str) -> str:
 
 def _join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
+
+
+GRAPH_TABLES = ("vertices", "edges", "user_projection", "product_projection")
+
+
+def save_graph(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store graph tables (vertices, edges and, if given, both projections) under ``folder``.
+
+    Each table is written as Parquet under ``folder/<name>``, replacing an
+    earlier version, and returned read back.
+    """
+    unknown = set(tables) - set(GRAPH_TABLES)
+    if unknown:
+        raise ValueError(f"unknown graph tables {sorted(unknown)}; use {GRAPH_TABLES}")
+    return {name: store_table(df, _join(folder, name)) for name, df in tables.items()}
+
+
+def load_graph(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the graph tables stored by :func:`save_graph`; vertices and edges must exist."""
+    out = {}
+    for name in GRAPH_TABLES:
+        path = _join(folder, name)
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jvm_path):
+            out[name] = spark.read.parquet(path)
+        elif name in ("vertices", "edges"):
+            raise FileNotFoundError(path)
+    return out

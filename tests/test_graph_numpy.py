@@ -144,3 +144,13 @@ def _labels(a):
 def test_pagerank_total(case):
     g, _, _ = case
     assert C.pagerank(g).agg(F.sum("pagerank")).collect()[0][0] == pytest.approx(1.0)
+
+
+def test_pagerank_stop_rules(case):
+    g, nodes, a = case
+    want = _pagerank(a)
+    fixed = _values(C.pagerank(g, rounds=200), "pagerank")
+    absolute = _values(C.pagerank(g, tol=1e-10, absolute_tol=True, max_iter=400), "pagerank")
+    for v, x in zip(nodes, want):
+        assert fixed[v] == pytest.approx(x, abs=1e-8)
+        assert absolute[v] == pytest.approx(x, abs=1e-8)

@@ -70,3 +70,15 @@ def test_read_table_drops_stray_index_and_fails_when_missing(spark):
     assert sorted(tuple(r) for r in back.collect()) == [("0012", 1.0), ("0099", 2.0)]
     with pytest.raises(FileNotFoundError):
         S.read_table(spark, os.path.join(folder, "absent.csv"), back.schema)
+
+
+def test_graph_tables_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="linkwise-graph-")
+    vertices = spark.createDataFrame([("0012", "user"), ("0012", "product")], "id string, type string")
+    edges = spark.createDataFrame([("0012", "0012", 5.0)], "user_id string, product_id string, rating double")
+    S.save_graph(folder, vertices=vertices, edges=edges)
+    back = S.load_graph(spark, folder)
+    assert set(back) == {"vertices", "edges"}
+    assert sorted(tuple(r) for r in back["vertices"].collect()) == [("0012", "product"), ("0012", "user")]
+    with pytest.raises(FileNotFoundError):
+        S.load_graph(spark, os.path.join(folder, "absent"))
