@@ -319,8 +319,27 @@ def item_scores_mean(spark, data_dir, metric: str = "AA_score"):
     return _item_scores(pipeline(spark, data_dir), metric, "mean")
 
 
+def _sparse_similarity(p: ReviewPipeline) -> DataFrame:
+    """Non-adjacent product pairs with at least one common neighbour, with both scores."""
+    key = "_sparse_similarity"
+    if key not in p.__dict__:
+        p.__dict__[key] = L.product_similarity(p.product_nodes, p.product_projection, include_zero=False).checkpoint(
+            eager=True)
+    return p.__dict__[key]
+
+
+def _lean_top_k(p: ReviewPipeline, metric="AA_score", aggregation="sum", fraction=0.10, min_degree=2, seed=42,
+                k=10) -> DataFrame:
+    """Top k of the item scores over all non-adjacent pairs, computed without the zero-score pairs."""
+    train = H.training_graph(p.edges, _hidden(p, fraction, min_degree, seed))
+    products = p.product_nodes.select(F.col("id").alias("product_id"))
+    return R.top_k_without_zero_pairs(train, products, p.product_projection, _sparse_similarity(p), metric,
+                                      aggregation, k)
+
+
 def top_k_recommendations(spark, data_dir, k: int = 10):
-    return R.top_k(item_scores_sum(spark, data_dir), k)
+    """Each user's k best products by item_scores_sum (computed without materialising zero-score pairs)."""
+    return _lean_top_k(pipeline(spark, data_dir), k=k)
 
 
 def similarity_recommendations(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42,
@@ -333,7 +352,7 @@ def similarity_recommendations(spark, data_dir, fraction: float = 0.10, min_degr
         raise ValueError(f"unknown aggregation {aggregation!r}")
     p = pipeline(spark, data_dir)
     stored(_hidden(p, fraction, min_degree, seed), "runs", tag or "untagged", "hidden_links")
-    top = R.top_k(_item_scores(p, metric, aggregation, fraction, min_degree, seed), k)
+    top = _lean_top_k(p, metric, aggregation, fraction, min_degree, seed, k)
     return stored(top, "runs", tag or "untagged", "recommendations_topk")
 
 

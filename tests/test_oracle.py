@@ -78,7 +78,8 @@ def _spark_side(p, name):
     if name == "item_scores_sum":
         return scores
     if name == "top_k_recommendations":
-        return R.top_k(scores, 10)
+        sparse = L.product_similarity(p.product_nodes, p.product_projection, include_zero=False)
+        return R.top_k_without_zero_pairs(train, products, p.product_projection, sparse, "AA_score", "sum", 10)
     raise KeyError(name)
 
 
