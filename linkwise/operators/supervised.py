@@ -81,12 +81,18 @@ def entity_features(train: DataFrame, all_rows: DataFrame, hidden: DataFrame | N
     return out.select("side", "id", *MEASURES, F.col("community").cast("long").alias("community"))
 
 
-def sample_negatives(positives: DataFrame, per_positive: int = 2, seed: int = 42) -> DataFrame:
-    """Per user, min(per_positive * distinct positive products, unseen pool products) unseen products."""
+def sample_negatives(positives: DataFrame, per_positive: int = 2, seed: int = 42,
+                     exclude: DataFrame | None = None) -> DataFrame:
+    """Per user, min(per_positive * distinct positive products, unseen pool products) unseen products.
+
+    Hidden pairs are not barred by default; ``exclude`` (user_id, product_id)
+    names further pairs, such as the hidden links, that must not be drawn.
+    """
     pos = positives.select("user_id", "product_id").distinct()
     pool = pos.select("product_id").distinct()
     want = pos.groupBy("user_id").agg((F.count(F.lit(1)) * per_positive).alias("m"))
-    return per_group_draw(want, pool, pos, "user_id", "product_id", seed, "negatives")
+    barred = pos if exclude is None else pos.unionByName(exclude.select("user_id", "product_id")).distinct()
+    return per_group_draw(want, pool, barred, "user_id", "product_id", seed, "negatives")
 
 
 def pair_features(pairs: DataFrame, entities: DataFrame) -> DataFrame:

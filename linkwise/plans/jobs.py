@@ -427,6 +427,16 @@ def _node_features(p: ReviewPipeline) -> DataFrame:
     return p.__dict__[key]
 
 
+def _training_communities(p: ReviewPipeline, fraction: float, min_degree: int, seed: int):
+    """(user communities, product communities) of the training graph's projections."""
+    key = f"_train_communities_{fraction}_{min_degree}_{seed}"
+    if key not in p.__dict__:
+        train = H.training_graph(p.edges, _hidden(p, fraction, min_degree, seed)).checkpoint(eager=True)
+        p.__dict__[key] = (M.louvain(p.user_nodes, G.project_users(train)),
+                           M.louvain(p.product_nodes, G.project_products(train)))
+    return p.__dict__[key]
+
+
 def _training_node_features(p: ReviewPipeline, fraction: float, min_degree: int, seed: int) -> DataFrame:
     """Review-level rows with both ends' measures and communities computed on the training graph.
 
@@ -440,12 +450,23 @@ def _training_node_features(p: ReviewPipeline, fraction: float, min_degree: int,
         rows = p.enriched.select("user_id", "product_id", "rating",
                                  F.concat_ws("-", "review_seq", "product_seq").alias("row_key"))
         measures = graph_measures(p.vertices, train)
-        users = M.louvain(p.user_nodes, G.project_users(train))
-        products = M.louvain(p.product_nodes, G.project_products(train))
+        users, products = _training_communities(p, fraction, min_degree, seed)
         p.__dict__[key] = P.node_features(rows, measures, users, products).checkpoint(eager=True)
     return p.__dict__[key]
 
 
+def training_communities(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Communities of the user and product projections of the training graph (side, id, community, modularity).
+
+    The projections are built after the hidden edges are removed, so the
+    same-community feature of a pair does not reflect its own hidden link.
+    Numbered as product_communities and user_communities.
+    """
+    users, products = _training_communities(pipeline(spark, data_dir), fraction, min_degree, seed)
+    return (products.select(F.lit("product").alias("side"), "id", "community", "modularity")
+            .unionByName(users.select(F.lit("user").alias("side"), "id", "community", "modularity")))
+
+
 def node_features(spark, data_dir):
     feats = _node_features(pipeline(spark, data_dir)).drop("row_key")
     return stored(feats, "features", "node_features")

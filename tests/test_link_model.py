@@ -92,3 +92,18 @@ def test_per_group_draw_sizes_and_exclusions(spark):
         allowed = 40 - len({p for uu, p in bad if uu == u})
         assert len(mine) == len(set(mine)) == min(m, allowed)
         assert not any((u, p) in bad for p in mine)
+
+
+def test_negatives_sizes_and_exclusions(spark):
+    pos = spark.createDataFrame([("u1", "A"), ("u1", "B"), ("u2", "A"), ("u3", "C"), ("u3", "D"), ("u4", "A"),
+                                 ("u4", "B"), ("u4", "C"), ("u4", "D")], "user_id string, product_id string")
+    got = P.sample_negatives(pos, 2, 42).collect()
+    mine = {}
+    for r in got:
+        mine.setdefault(r.user_id, []).append(r.product_id)
+    # pool A-D; u4 has every product, so it gets none
+    assert {u: len(v) for u, v in mine.items()} == {"u1": 2, "u2": 2, "u3": 2}
+    assert not set(mine["u1"]) & {"A", "B"} and "A" not in mine["u2"]
+    hidden = spark.createDataFrame([("u2", "B"), ("u2", "C")], "user_id string, product_id string")
+    barred = P.sample_negatives(pos, 2, 42, exclude=hidden).collect()
+    assert sorted(r.product_id for r in barred if r.user_id == "u2") == ["D"]
