@@ -1,7 +1,8 @@
-"""Spark jobs against the DuckDB statements of what they return, at sf0.01.
+"""Spark jobs against the DuckDB statements of what they return, at sf0.01 and
+on the odd-rows tables (nulls, repeated rows and repeated keys).
 
 The activity thresholds are lowered to 2 reviews per user and 10 per product
-so the review graph is not empty at this scale.
+so the review graph is not empty at these scales.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized_rows
+from conftest import data_root, normalized_rows
 from linkwise.operators import graph as G
 from linkwise.operators import holdout as H
 from linkwise.operators import recommend as R
@@ -24,16 +25,21 @@ from linkwise.plans.pipeline import ReviewPipeline
 PARAMS = {"min_user": 2, "min_product": 10}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def pipe(spark, sf001):
-    return ReviewPipeline(spark, sf001, **PARAMS)
+def pipe(spark, folder):
+    return ReviewPipeline(spark, folder, **PARAMS)
 
 
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for name in ("reviews", "products", "lexicon", "experiments"):
-        con.execute(f"create view {name} as select * from read_parquet('{os.path.join(sf001, name)}.parquet')")
+        con.execute(f"create view {name} as select * from read_parquet('{os.path.join(folder, name)}.parquet')")
     return con
 
 
