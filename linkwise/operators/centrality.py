@@ -207,10 +207,16 @@ def pagerank(g: GraphIndex, alpha: float = 0.85, tol: float = 1e-6, max_iter: in
     if n == 0:
         return _labelled(g, g.vmap.select("vid", F.lit(0.0).alias("pagerank")), "pagerank")
     deg = g.adj.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("d"))
+    n_iso = n - g.adj.select("src").distinct().count()
+    # The fixed point is unique; on an undirected graph it lies close to the
+    # degree shares, so starting there (isolated vertices at 1/N, as the
+    # recurrence for their mass needs) takes fewer rounds than starting flat.
+    linked_mass = 1.0 - n_iso / n
+    two_m = 2.0 * max(g.n_edges, 1)
     init = (g.vmap.select("vid").join(deg, "vid", "left")
-            .select("vid", F.lit(1.0 / n).alias("x"),
+            .select("vid", F.when(F.col("d").isNull(), 1.0 / n).otherwise(linked_mass * F.col("d") / two_m)
+                    .alias("x"),
                     F.when(F.col("d").isNull(), 0.0).otherwise(1.0 / F.col("d")).alias("inv")))
-    n_iso = init.where(F.col("inv") == 0).count()
     state = StateKeeper(init)
     x_iso = 1.0 / n
     done = 0
