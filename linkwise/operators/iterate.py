@@ -60,7 +60,9 @@ def static_plans(spark, partitions: int | None = None):
     :func:`linkwise.operators.centrality.index_graph`). The previous setting
     is restored afterwards. ``partitions`` sets the shuffle partitions of the
     rounds to match the adjacency table's partitioning, so a round shuffles
-    only the state and the messages, never the adjacency.
+    only the state and the messages, never the adjacency. The settings are
+    session-wide while the loop runs: jobs started meanwhile from other
+    threads of the same session see them too.
     """
     settings = {"spark.sql.adaptive.enabled": "false"}
     if partitions:

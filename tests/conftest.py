@@ -26,6 +26,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="linkwise-test-")
     session = (SparkSession.builder.master("local[4]").appName("linkwise-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)

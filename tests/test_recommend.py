@@ -39,6 +39,8 @@ def test_random_graph(spark, metric, aggregation, k):
 
 def test_review_graph(spark, sf001):
     p = ReviewPipeline(spark, sf001, 2, 10)
-    train = H.training_graph(p.edges, H.holdout_edges(p.edges, 0.10, 2, 42))
-    dense, lean = _both(spark, train, p.product_nodes, p.product_projection, "AA_score", "sum", 10)
+    edges = p.edges.checkpoint()
+    train = H.training_graph(edges, H.holdout_edges(edges, 0.10, 2, 42)).checkpoint()
+    nodes, proj = p.product_nodes.checkpoint(), p.product_projection.checkpoint()
+    dense, lean = _both(spark, train, nodes, proj, "AA_score", "sum", 10)
     assert len(dense) > 0 and lean == dense
