@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at runtime
 # (broadcast only when the measured side is small, split skewed partitions),
-# and timestamps are read in UTC.
+# and timestamps are read in UTC. The web UI stays off unless asked for.
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
