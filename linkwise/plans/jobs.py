@@ -58,14 +58,17 @@ def stored(df: DataFrame, *parts: str) -> DataFrame:
 # ------------------------------------------------------------------ ingestion
 
 def ingest_reviews(spark, data_dir):
+    """Store the typed review table (user_id, product_id, rating, text, event_time, seq) and read it back."""
     return S.ingest_reviews(spark, table_path(data_dir, "reviews"), workspace_dir(spark, "tables", "reviews"))
 
 
 def ingest_products(spark, data_dir):
+    """Store the typed catalogue table: the six columns the analytics read, plus seq."""
     return S.ingest_products(spark, table_path(data_dir, "products"), workspace_dir(spark, "tables", "products"))
 
 
 def stage_reviews_parquet(spark, data_dir, rows_per_file: int = 100_000):
+    """Convert the raw reviews into Parquet parts of at most ``rows_per_file`` rows, all columns unchanged."""
     return S.stage_parquet(spark, table_path(data_dir, "reviews"), workspace_dir(spark, "staged", "reviews"),
                            rows_per_file)
 
@@ -83,18 +86,22 @@ def export_tagged_results(spark, data_dir, tag: str = "default", base: str = "re
 # ------------------------------------------------------------------ preparation
 
 def clean_reviews(spark, data_dir):
+    """One row per distinct complete (user_id, product_id, rating, text), with the position of its first copy."""
     return pipeline(spark, data_dir).clean_reviews.select(*REVIEW_KEY, "first_seq")
 
 
 def clean_products(spark, data_dir):
+    """Distinct complete catalogue rows with lower-cased, stripped category fields."""
     return pipeline(spark, data_dir).clean_products.drop("first_seq")
 
 
 def activity_filter(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
+    """Clean reviews whose user and product both reach their review counts (one pass), with both counts."""
     return pipeline(spark, data_dir, min_user, min_product).active.select(*REVIEW_KEY, "n_user", "n_product")
 
 
 def enrich_reviews(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
+    """Active reviews joined to every clean catalogue row of their product, exact repeats removed."""
     return pipeline(spark, data_dir, min_user, min_product).enriched.select(*ENRICHED_COLS)
 
 
@@ -128,54 +135,66 @@ def build_review_graph(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_pr
 
 
 def build_vertices(spark, data_dir):
+    """Store one vertex per product (attributes of its first row) and per user."""
     return stored(pipeline(spark, data_dir).vertices, "graph", "vertices")
 
 
 def build_edges(spark, data_dir):
+    """Store one edge per reviewed pair with the rating and sentiment of its last review."""
     return stored(pipeline(spark, data_dir, with_sentiment=True).edges, "graph", "edges")
 
 
 def project_users(spark, data_dir):
+    """Store the user projection: users linked when they reviewed a common product."""
     return stored(pipeline(spark, data_dir).user_projection, "graph", "user_projection")
 
 
 def project_products(spark, data_dir):
+    """Store the product projection: products linked when a common user reviewed both."""
     return stored(pipeline(spark, data_dir).product_projection, "graph", "product_projection")
 
 
 def graph_summary(spark, data_dir):
+    """Node and edge counts of the review graph and both projections."""
     p = pipeline(spark, data_dir)
     return G.graph_summary(p.vertices, p.edges, p.user_projection, p.product_projection)
 
 
 def node_degrees(spark, data_dir):
+    """Number of distinct neighbours of every vertex of the review graph."""
     p = pipeline(spark, data_dir)
     return G.node_degrees(p.vertices, p.edges)
 
 
 def user_history(spark, data_dir):
+    """Sorted set of products each user reviewed, with its size."""
     p = pipeline(spark, data_dir)
     return G.user_history(p.vertices, p.edges)
 
 
 def connected_components(spark, data_dir):
+    """Component of every vertex, labelled by its smallest 'type|id', with the component size."""
     return C.connected_components(pipeline(spark, data_dir).index)
 
 
 def degree_centrality(spark, data_dir):
+    """Degree over (N - 1) for every vertex of the review graph."""
     p = pipeline(spark, data_dir)
     return G.degree_centrality(p.vertices, p.edges)
 
 
 def pagerank(spark, data_dir):
+    """PageRank of every vertex of the review graph (damping 0.85)."""
     return C.pagerank(pipeline(spark, data_dir).index)
 
 
 def closeness_centrality(spark, data_dir):
+    """Closeness of every vertex, scaled by the share of the graph it reaches."""
     return C.closeness_centrality(pipeline(spark, data_dir).index)
 
 
 def eigenvector_centrality(spark, data_dir):
+    """Unit-length leading eigenvector of the adjacency matrix, 0 outside the leading components."""
     return C.eigenvector_centrality(pipeline(spark, data_dir).index)
 
 
@@ -206,27 +225,33 @@ def _similarity_table(p: ReviewPipeline) -> DataFrame:
 
 
 def candidate_pairs(spark, data_dir):
+    """All non-adjacent product pairs of the product projection with their common-neighbour count."""
     return _similarity_table(pipeline(spark, data_dir)).select("product_u", "product_v", "common")
 
 
 def adamic_adar(spark, data_dir):
+    """Adamic-Adar score of every non-adjacent product pair."""
     return _similarity_table(pipeline(spark, data_dir)).select("product_u", "product_v", "AA_score")
 
 
 def jaccard_similarity(spark, data_dir):
+    """Jaccard coefficient of every non-adjacent product pair."""
     return _similarity_table(pipeline(spark, data_dir)).select("product_u", "product_v", "jaccard")
 
 
 def product_similarity(spark, data_dir):
+    """Store the product-pair table with both Adamic-Adar and Jaccard scores."""
     t = _similarity_table(pipeline(spark, data_dir)).select("product_u", "product_v", "AA_score", "jaccard")
     return stored(t, "similarity", "products_projection")
 
 
 def select_similarity_metric(spark, data_dir, metric: str | None = "AA_score"):
+    """The pair table's keys and its chosen score column, checking that both exist."""
     return pick_metric(product_similarity(spark, data_dir), metric)
 
 
 def symmetrize_scores(spark, data_dir, metric: str = "AA_score"):
+    """Each scored product pair from both of its products."""
     return R.symmetrize(_similarity_table(pipeline(spark, data_dir)), metric)
 
 
@@ -241,24 +266,29 @@ def _communities(p: ReviewPipeline, side: str) -> DataFrame:
 
 
 def product_communities(spark, data_dir):
+    """Louvain communities of the product projection, numbered by size."""
     return _communities(pipeline(spark, data_dir), "product")
 
 
 def user_communities(spark, data_dir):
+    """Louvain communities of the user projection, numbered by size."""
     return _communities(pipeline(spark, data_dir), "user")
 
 
 def community_sizes(spark, data_dir):
+    """Members per community and the number of communities, for both projections."""
     p = pipeline(spark, data_dir)
     return M.community_sizes(_communities(p, "product"), _communities(p, "user"))
 
 
 def community_top_categories(spark, data_dir, n: int = 5):
+    """The ``n`` most common main categories of each product community."""
     p = pipeline(spark, data_dir)
     return M.community_top_categories(_communities(p, "product"), p.vertices, n)
 
 
 def community_avg_price(spark, data_dir):
+    """Mean plain, non-zero catalogue price of each product community."""
     p = pipeline(spark, data_dir)
     return M.community_avg_price(_communities(p, "product"), p.vertices)
 
@@ -273,20 +303,24 @@ def _hidden(p: ReviewPipeline, fraction=0.10, min_degree=2, seed=42) -> DataFram
 
 
 def eligible_edges(spark, data_dir, min_degree: int = 2):
+    """Edges whose two ends both have at least ``min_degree`` neighbours."""
     return H.eligible_edges(pipeline(spark, data_dir).edges, min_degree)
 
 
 def holdout_edges(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Store the hidden links: an exact, repeatable fraction of the eligible edges."""
     return stored(_hidden(pipeline(spark, data_dir), fraction, min_degree, seed), "split", "hidden_links")
 
 
 def training_graph(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Store the review graph without the hidden links."""
     p = pipeline(spark, data_dir)
     train = H.training_graph(p.edges, _hidden(p, fraction, min_degree, seed)).select("user_id", "product_id")
     return stored(train, "split", "training_edges")
 
 
 def split_report(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Sizes of the split and how much it shrinks the largest component, with a grade."""
     p = pipeline(spark, data_dir)
     hidden = _hidden(p, fraction, min_degree, seed)
     train = H.training_graph(p.edges, hidden)
@@ -298,6 +332,7 @@ def split_report(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, s
 
 
 def holdout_coverage(spark, data_dir):
+    """Hidden products against the products of the pair-score table."""
     p = pipeline(spark, data_dir)
     return H.holdout_coverage(_hidden(p), _similarity_table(p))
 
@@ -312,10 +347,12 @@ def _item_scores(p: ReviewPipeline, metric="AA_score", aggregation="sum", fracti
 
 
 def item_scores_sum(spark, data_dir, metric: str = "AA_score"):
+    """Per user and unseen product, the sum of its pair scores with the user's training products."""
     return _item_scores(pipeline(spark, data_dir), metric, "sum")
 
 
 def item_scores_mean(spark, data_dir, metric: str = "AA_score"):
+    """Per user and unseen product, the mean of its pair scores with the user's training products."""
     return _item_scores(pipeline(spark, data_dir), metric, "mean")
 
 
@@ -381,34 +418,41 @@ def _default_eval_inputs(spark, data_dir):
 
 
 def user_hits(spark, data_dir, k: int = 10):
+    """Hits of each evaluated user's top-k recommendations among their hidden links."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
     return E.user_hits(recs, hidden, k)
 
 
 def precision_recall_at_k(spark, data_dir, ks=E.DEFAULT_KS):
+    """Mean precision and recall over evaluated users at each cut-off."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
     return E.precision_recall_at_k(recs, hidden, ks)
 
 
 def hits_histogram(spark, data_dir, ks=E.DEFAULT_KS):
+    """Number of evaluated users with each hit count at the largest cut-off."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
     return E.hits_histogram(recs, hidden, ks)
 
 
 def auc_pairs(spark, data_dir, multiplier: int = 3, seed: int = 42):
+    """Hidden links and sampled non-hidden products of each hidden user, scored and labelled."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
     return E.auc_pairs(recs, hidden, multiplier, seed)
 
 
 def roc_auc(spark, data_dir):
+    """Area under the ROC curve of the labelled pairs, ties counting one half."""
     return E.roc_auc(auc_pairs(spark, data_dir))
 
 
 def roc_curve(spark, data_dir):
+    """ROC points of the labelled pairs, from (0, 0) through each distinct score."""
     return E.roc_curve(auc_pairs(spark, data_dir))
 
 
 def metrics_table(spark, data_dir, ks=E.DEFAULT_KS, tag: str | None = None):
+    """Store precision@k and recall@k for each cut-off, then AUC."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
     return stored(E.metrics_table(recs, hidden, ks), "runs", tag or "untagged", "evaluation_metrics")
 
@@ -468,29 +512,34 @@ def training_communities(spark, data_dir, fraction: float = 0.10, min_degree: in
 
 
 def node_features(spark, data_dir):
+    """Store review-level rows with both ends' graph measures and communities."""
     feats = _node_features(pipeline(spark, data_dir)).drop("row_key")
     return stored(feats, "features", "node_features")
 
 
 def training_positives(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Feature rows of reviews whose pair is not hidden."""
     p = pipeline(spark, data_dir)
     return P.training_positives(_node_features(p), _hidden(p, fraction, min_degree, seed)).select(
         "user_id", "product_id", *P.NODE_FEATURE_COLS)
 
 
 def subsample_positives(spark, data_dir, fraction: float = 1.0, seed: int = 42):
+    """round(n * fraction) training positives, drawn repeatably."""
     p = pipeline(spark, data_dir)
     pos = P.training_positives(_node_features(p), _hidden(p))
     return P.subsample_positives(pos, fraction, seed).select("user_id", "product_id")
 
 
 def entity_features(spark, data_dir):
+    """One feature row per user and product, with a fallback for entities of hidden links."""
     p = pipeline(spark, data_dir)
     hidden = _hidden(p)
     return P.entity_features(P.training_positives(_node_features(p), hidden), _node_features(p), hidden)
 
 
 def sample_negatives(spark, data_dir, per_positive: int = 2, seed: int = 42):
+    """Unreviewed products drawn per user as negative examples."""
     p = pipeline(spark, data_dir)
     return P.sample_negatives(P.training_positives(_node_features(p), _hidden(p)), per_positive, seed)
 
@@ -546,14 +595,17 @@ def _supervised(spark, data_dir, **kw) -> SupervisedRun:
 
 
 def training_set(spark, data_dir):
+    """Labelled training rows: positives 1, sampled negatives 0, nine features each."""
     return _supervised(spark, data_dir).train
 
 
 def standardize_features(spark, data_dir):
+    """Mean and population deviation of each training feature."""
     return _supervised(spark, data_dir).model.scaler.table(spark)
 
 
 def fit_link_model(spark, data_dir):
+    """Fit and store the class-balanced logistic regression; its coefficients and intercept."""
     run = _supervised(spark, data_dir)
     folder = workspace_dir(spark, "models", "link_model")
     run.model.model.write().overwrite().save(folder)
@@ -561,10 +613,12 @@ def fit_link_model(spark, data_dir):
 
 
 def test_candidates(spark, data_dir):
+    """Pairs the link model scores for each hidden user: hidden products plus random unseen ones."""
     return _supervised(spark, data_dir).candidates()
 
 
 def predict_links(spark, data_dir):
+    """Link probability of every scored candidate pair."""
     return _supervised(spark, data_dir).scores()
 
 
@@ -612,10 +666,12 @@ def _pick(spark, data_dir, method: str, tag: str | None):
 
 
 def similarity_experiment(spark, data_dir, tag: str | None = None):
+    """Metrics of one similarity experiments row, stored under its tag."""
     return run_experiment(spark, data_dir, _pick(spark, data_dir, "similarity", tag))
 
 
 def supervised_experiment(spark, data_dir, tag: str | None = None):
+    """Metrics of one supervised experiments row, stored under its tag."""
     return run_experiment(spark, data_dir, _pick(spark, data_dir, "supervised", tag))
 
 
@@ -668,24 +724,30 @@ def _profile_rows(spark, data_dir) -> DataFrame:
 
 
 def box_stats(spark, data_dir):
+    """Exact box-plot statistics of catalogue attributes per review rating."""
     return D.box_stats(_profile_rows(spark, data_dir))
 
 
 def box_stats_approx(spark, data_dir):
+    """Box-plot statistics with sketch quartiles, for very large inputs."""
     return D.box_stats_approx(_profile_rows(spark, data_dir))
 
 
 def correlation_matrix(spark, data_dir):
+    """Pearson correlation of every pair of numeric review-level columns."""
     return D.correlation_matrix(_profile_rows(spark, data_dir))
 
 
 def score_histogram(spark, data_dir):
+    """Fifty equal-width bins of both pair scores."""
     return D.score_histogram(_similarity_table(pipeline(spark, data_dir)))
 
 
 def degree_summary(spark, data_dir):
+    """Degree statistics of the graph formed by the pair-score table."""
     return D.degree_summary(_similarity_table(pipeline(spark, data_dir)))
 
 
 def degree_histogram(spark, data_dir):
+    """Products at each degree of the graph formed by the pair-score table."""
     return D.degree_histogram(_similarity_table(pipeline(spark, data_dir)))
