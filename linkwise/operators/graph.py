@@ -91,17 +91,20 @@ def project_products(edges: DataFrame) -> DataFrame:
 
 def graph_summary(vertices: DataFrame, edges: DataFrame, user_proj: DataFrame,
                   product_proj: DataFrame) -> DataFrame:
-    """Node and edge counts of the bipartite graph and both projections (three rows)."""
+    """Node and edge counts of the bipartite graph and both projections (three rows).
+
+    The four counts are one-row aggregates fetched together in one job.
+    """
     spark = vertices.sparkSession
-    v = vertices.agg(F.count(F.lit(1)).alias("all"),
-                     F.count(F.when(F.col("type") == "user", 1)).alias("users"),
-                     F.count(F.when(F.col("type") == "product", 1)).alias("products"))
-    e = edges.agg(F.count(F.lit(1)).alias("e"))
-    u = user_proj.agg(F.count(F.lit(1)).alias("eu"))
-    p = product_proj.agg(F.count(F.lit(1)).alias("ep"))
-    counts = v.collect()[0], e.collect()[0][0], u.collect()[0][0], p.collect()[0][0]
-    (vc, ne, nu, np_) = counts
-    rows = [("bipartite", vc["all"], ne), ("users", vc["users"], nu), ("products", vc["products"], np_)]
+    v = vertices.agg(F.lit("v").alias("part"), F.count(F.lit(1)).alias("a"),
+                     F.count(F.when(F.col("type") == "user", 1)).alias("b"),
+                     F.count(F.when(F.col("type") == "product", 1)).alias("c"))
+    counts = [df.agg(F.lit(name).alias("part"), F.count(F.lit(1)).alias("a"), F.lit(0).cast("long").alias("b"),
+                     F.lit(0).cast("long").alias("c"))
+              for name, df in (("e", edges), ("u", user_proj), ("p", product_proj))]
+    got = {r.part: r for r in v.unionByName(counts[0]).unionByName(counts[1]).unionByName(counts[2]).collect()}
+    rows = [("bipartite", got["v"].a, got["e"].a), ("users", got["v"].b, got["u"].a),
+            ("products", got["v"].c, got["p"].a)]
     return spark.createDataFrame(rows, "graph string, nodes bigint, edges bigint")
 
 
