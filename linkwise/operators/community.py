@@ -216,3 +216,41 @@ def community_avg_price(part: DataFrame, vertices: DataFrame) -> DataFrame:
     counted = F.when(F.col("p").isNotNull() & (F.col("p") != 0), F.col("p"))
     return (part.join(prices, "id", "left").groupBy("community")
             .agg(F.avg(counted).alias("avg_price"), F.count(counted).cast("long").alias("n_priced")))
+
+
+def _pairs(c):
+    """Number of unordered pairs among ``c`` members."""
+    return c * (c - 1) / 2.0
+
+
+def adjusted_rand(part_a: DataFrame, part_b: DataFrame) -> DataFrame:
+    """(n, adjusted_rand, communities_a, communities_b) of two partitions (id, community) of the same ids.
+
+    Pair counts come from the contingency table of the two labellings (one
+    ``groupBy``), so no pair of members is ever enumerated; the three sums
+    are one-row aggregates fetched together in one job. Ids present in only
+    one partition are left out. Two labellings that are both trivial (all
+    singletons, or one block) score 1; fewer than two ids give null.
+    """
+    spark = part_a.sparkSession
+    both = (part_a.select("id", F.col("community").alias("ca"))
+            .join(part_b.select("id", F.col("community").alias("cb")), "id"))
+    cells = both.groupBy("ca", "cb").agg(F.count(F.lit(1)).alias("nij")).checkpoint(eager=True)
+    index = cells.agg(F.lit("cells").alias("part"), F.sum(_pairs(F.col("nij"))).alias("x"),
+                      F.sum("nij").alias("y"))
+    rows = (cells.groupBy("ca").agg(F.sum("nij").alias("ai"))
+            .agg(F.lit("a").alias("part"), F.sum(_pairs(F.col("ai"))).alias("x"), F.count(F.lit(1)).alias("y")))
+    cols = (cells.groupBy("cb").agg(F.sum("nij").alias("bj"))
+            .agg(F.lit("b").alias("part"), F.sum(_pairs(F.col("bj"))).alias("x"), F.count(F.lit(1)).alias("y")))
+    got = {r.part: (r.x or 0.0, r.y or 0) for r in index.unionByName(rows).unionByName(cols).collect()}
+    idx, n = got["cells"]
+    a, ka = got["a"]
+    b, kb = got["b"]
+    if n < 2:
+        ari = None
+    else:
+        expected = a * b / _pairs(n)
+        best = (a + b) / 2.0
+        ari = 1.0 if best == expected else (idx - expected) / (best - expected)
+    return spark.createDataFrame([(int(n), ari, int(ka), int(kb))],
+                                 "n bigint, adjusted_rand double, communities_a bigint, communities_b bigint")

@@ -275,6 +275,25 @@ def user_communities(spark, data_dir):
     return _communities(pipeline(spark, data_dir), "user")
 
 
+def community_stability(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Agreement (adjusted Rand index) of the full-graph and training-graph communities, per side.
+
+    Shows how much the hold-out split moves the community features the link
+    model uses: 1 means the same partition, about 0 no more agreement than
+    chance.
+    """
+    p = pipeline(spark, data_dir)
+    users, products = _training_communities(p, fraction, min_degree, seed)
+    out = None
+    for side, full, train in (("product", _communities(p, "product"), products),
+                              ("user", _communities(p, "user"), users)):
+        row = M.adjusted_rand(full, train).select(F.lit(side).alias("side"), "n", "adjusted_rand",
+                                                  F.col("communities_a").alias("communities_full"),
+                                                  F.col("communities_b").alias("communities_train"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def community_sizes(spark, data_dir):
     """Members per community and the number of communities, for both projections."""
     p = pipeline(spark, data_dir)

@@ -60,3 +60,34 @@ def test_summaries(spark):
     assert top == [(0, 1, "books", 2, 100.0)]
     prices = sorted(tuple(r) for r in M.community_avg_price(part, vertices).collect())
     assert prices == [(0, 10.0, 1), (1, 20.0, 1)]
+
+
+def _pair_counting_ari(a, b):
+    ids = sorted(a)
+    n11 = n10 = n01 = n00 = 0
+    for i in range(len(ids)):
+        for j in range(i + 1, len(ids)):
+            sa, sb = a[ids[i]] == a[ids[j]], b[ids[i]] == b[ids[j]]
+            n11 += sa and sb
+            n10 += sa and not sb
+            n01 += sb and not sa
+            n00 += not sa and not sb
+    total = n11 + n10 + n01 + n00
+    expected = (n11 + n10) * (n11 + n01) / total
+    best = ((n11 + n10) + (n11 + n01)) / 2
+    return 1.0 if best == expected else (n11 - expected) / (best - expected)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_adjusted_rand_matches_pair_counting(spark, seed):
+    rnd = random.Random(seed)
+    ids = [f"n{i}" for i in range(40)]
+    a = {i: rnd.randint(0, 4) for i in ids}
+    b = {i: a[i] if rnd.random() < 0.6 else rnd.randint(0, 6) for i in ids}
+    pa = spark.createDataFrame(list(a.items()), "id string, community bigint")
+    pb = spark.createDataFrame(list(b.items()), "id string, community bigint")
+    row = M.adjusted_rand(pa, pb).collect()[0]
+    assert row.n == 40 and row.communities_a == len(set(a.values())) and row.communities_b == len(set(b.values()))
+    assert row.adjusted_rand == pytest.approx(_pair_counting_ari(a, b))
+    same = M.adjusted_rand(pa, pa).collect()[0]
+    assert same.adjusted_rand == pytest.approx(1.0)
