@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import packing, quality, secrets, token_counts, token_store, toxicity, warc
+from linkwise.llm import decontaminate, packing, quality, secrets, similarity_join, token_counts, token_store, toxicity, warc
 from linkwise.llm.encoding import TextEncoder
 from linkwise.llm.store import fresh_dir
 
@@ -68,3 +68,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs.select("doc_id", "text"), net).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose three-word shingles agree to at least 90 %, grouped by the smallest identifier."""
+    return similarity_join.similar_documents(_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, exactly or with a few edits."""
+    return decontaminate.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

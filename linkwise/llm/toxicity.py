@@ -66,7 +66,7 @@ class Network:
         self.w = {"x": rng.normal(0, 0.3, (d, 6 * h)), "b": np.zeros(6 * h), "u": rng.normal(0, 0.3, (2, h, 3 * h)),
                   "att": rng.normal(0, 0.3, 2 * h), "out": rng.normal(0, 0.3, 2 * h), "bias": np.zeros(1)}
         self.w = {k: v.astype(np.float32) for k, v in self.w.items()}
-        self.scale, self.shift, self.table = 1.0, 0.0, None
+        self.shift, self.table = 0.0, None
 
     def freeze(self) -> None:
         """Multiply the input codes out once, so a word costs three rows of a table."""
@@ -152,11 +152,25 @@ def gather(inputs: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return inputs[at]
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, seed: int = 5) -> Network | None:
-    """A network for the labelled texts; None without texts of both kinds."""
+def train(texts: list[str], toxic: np.ndarray) -> Network | None:
+    """A network for the labelled texts; None without at least two texts of each kind.
+
+    Every fourth text of a kind is kept out of the fit and sets the score from which texts are rejected.
+    """
     toxic = np.asarray(toxic, np.int64)
-    if len(set(toxic.tolist())) < 2:
+    if min((toxic == 0).sum(), (toxic == 1).sum()) < 2:
         return None
+    place = np.empty(len(toxic), np.int64)
+    for k in (0, 1):
+        place[toxic == k] = np.arange((toxic == k).sum())
+    apart = place % 4 == 1
+    net = _fit_network([t for t, a in zip(texts, apart) if not a], toxic[~apart])
+    w = split_words(pa.array([t for t, a in zip(texts, apart) if a], pa.large_string()))
+    net.shift = float(np.log(REJECT / (1 - REJECT))) - _best_cut(_score_worst(net, w), toxic[apart])
+    return net
+
+
+def _fit_network(texts: list[str], toxic: np.ndarray, rounds: int = 3, seed: int = 5) -> Network:
     rng = np.random.default_rng(seed)
     w = split_words(pa.array(texts, pa.large_string()))
     inputs = word_inputs(w)
@@ -189,27 +203,17 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, seed: int = 5) -
                 v += 0.01 * (g * g - v)
                 net.w[k] -= (0.02 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
         worth = _score_windows(net, inputs, start, length)
-    top = np.full(len(toxic), -20.0)
-    np.maximum.at(top, text, worth)
-    net.scale, net.shift = _calibrate(top, toxic)
     net.freeze()
     return net
 
 
-def _calibrate(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that turn text scores into probabilities, as if both kinds were equally frequent.
-
-    A logistic fit with a slight pull to scale 1 and shift 0.
-    """
-    score, p = np.clip(score, -20, 20), np.array([1.0, 0.0])
-    x = np.stack([score, np.ones_like(score)], 1)
-    share = toxic.mean()
-    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
-    for _ in range(30):
-        q = _sigmoid(x @ p)
-        grad = x.T @ (weight * (q - toxic)) + np.array([1.0, 0.1]) * (p - [1.0, 0.0])
-        p = p - np.linalg.solve((x.T * (weight * q * (1 - q) + 1e-6)) @ x + np.diag([1.0, 0.1]), grad)
-    return (float(p[0]), float(p[1])) if p[0] > 0 else (1.0, 0.0)
+def _best_cut(score: np.ndarray, toxic: np.ndarray) -> float:
+    """The score that parts toxic from clean texts best, a clean text lost counting double; the middle of the gap there."""
+    order = np.argsort(score, kind="stable")
+    score, toxic = np.clip(score[order], -20, 20), toxic[order]
+    gain = np.cumsum(2 * (toxic == 0) / max((toxic == 0).sum(), 1) - (toxic == 1) / max((toxic == 1).sum(), 1))
+    i = int(np.argmax(gain))
+    return float(score[i] + score[min(i + 1, len(score) - 1)]) / 2
 
 
 def _score_windows(net: Network, inputs: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -220,18 +224,23 @@ def _score_windows(net: Network, inputs: np.ndarray, start: np.ndarray, length:
     return out
 
 
+def _score_worst(net: Network, w: Words) -> np.ndarray:
+    """Score of the worst window of each text, minus infinity for texts without words."""
+    text, start, length = windows(w.first)
+    top = np.full(len(w.first) - 1, -np.inf)
+    if len(text):
+        np.maximum.at(top, text, _score_windows(net, word_inputs(w), start, length))
+    return top
+
+
 def score_texts(net: Network | None, texts: pa.Array) -> np.ndarray:
     """A score from 0 to 1 per text; texts without words score 0, and so does everything without a network."""
     out = np.zeros(len(texts))
     if net is None:
         return out
     for i in range(0, len(texts), 256):
-        w = split_words(texts.slice(i, 256))
-        text, start, length = windows(w.first)
-        if len(text):
-            top = np.full(len(w.first) - 1, -np.inf)
-            np.maximum.at(top, text, _score_windows(net, word_inputs(w), start, length))
-            out[i:i + 256] = np.where(np.isfinite(top), _sigmoid(net.scale * top + net.shift), 0.0)
+        top = _score_worst(net, split_words(texts.slice(i, 256)))
+        out[i:i + 256] = np.where(np.isfinite(top), _sigmoid(np.maximum(top, -99) + net.shift), 0.0)
     return out
 
 

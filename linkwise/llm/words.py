@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -50,13 +49,19 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, borders))
 
 
-@cache
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base = 0x9E3779B97F4A7C15 | 5
-    up = np.full(n, base, np.uint64)
-    down = np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    """Powers of an odd number and of its inverse modulo 2^64."""
+    if n not in _POWERS:
+        base = 0x9E3779B97F4A7C15 | 5
+        up = np.full(n, base, np.uint64)
+        down = np.full(n, pow(base, -1, 1 << 64), np.uint64)
+        up[0] = down[0] = 1
+        _POWERS.clear()
+        _POWERS[n] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _POWERS[n]
 
 
 _LETTER = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
