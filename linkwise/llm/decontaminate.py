@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from linkwise.llm.words import hash_words, mix, split_words, text_bytes
 
 SEED_WORDS = 3
-# Samples of the embedding and places in each. Strings that agree in seven of ten places pass with 99 %.
-SAMPLES, PLACES = 20, 4
+# Samples of the embedding and places in each. Strings that agree in six of ten places pass with 99 %.
+SAMPLES, PLACES = 32, 3
 STRETCH = 3
 # Bytes of benchmark text that a task searches for at once.
 BLOCK_BYTES = 16 << 20

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import decontaminate, packing, quality, secrets, similarity_join, token_counts, token_store, toxicity, warc
+from linkwise.llm import decontaminate, packing, passages, quality, secrets, similarity_join, token_counts, token_store, toxicity, warc
 from linkwise.llm.encoding import TextEncoder
 from linkwise.llm.store import fresh_dir
 
@@ -78,3 +78,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, exactly or with a few edits."""
     return decontaminate.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    return passages.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
