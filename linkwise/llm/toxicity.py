@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from linkwise.llm.words import Words, hash_words, mix, split_words
 
@@ -270,4 +271,4 @@ def score_toxicity(docs: DataFrame, net: Network | None) -> DataFrame:
             score = score_texts(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
 
-    return base.mapInArrow(run, base.schema.add("score", "double"))
+    return base.mapInArrow(run, StructType([*base.schema.fields, StructField("score", DoubleType())]))
