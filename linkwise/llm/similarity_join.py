@@ -7,8 +7,8 @@ discards partners by that bound, for whole boxes first, and only the rest are
 compared n-gram by n-gram.
 
 The trees are built per block, so that no pair is missed and none is looked for
-among all documents: similar sets differ in at most ``d`` n-grams, so of
-``d + 1`` hash ranges at least one holds exactly the same n-grams in both. Sets
+among all documents: similar sets differ in at most ``d`` n-grams, so of more
+than ``d`` hash ranges at least one holds exactly the same n-grams in both. Sets
 that share the content of a range share a block.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwise.llm.components import components
-from linkwise.llm.store import written
+from linkwise.llm.store import discard, written
 from linkwise.llm.words import hash_words, mix, split_words
 
 GROUPS = 32
@@ -63,27 +63,37 @@ class SizeClasses:
             self.tops.append(max(100 * self.tops[-1] // self.percent, self.tops[-1] + 1))
         return int(np.searchsorted(self.tops, size))
 
-    def ranges(self, c: int) -> int:
-        """Hash ranges for sets up to class ``c``: one more than two similar sets can differ in."""
+    def ranges(self, c: int) -> tuple[int, int]:
+        """Hash ranges for sets up to class ``c``, and how many of them similar sets have in common at least.
+
+        There is room for a few empty ranges, which say nothing about a set.
+        """
         while len(self.tops) <= c:
             self.of(self.tops[-1] + 1)
-        return 2 * self.tops[c] * (100 - self.percent) // (100 + self.percent) + 1
+        differ = 2 * self.tops[c] * (100 - self.percent) // (100 + self.percent)
+        spare = 2 + differ // 10 if differ else 1
+        return differ + spare, spare
 
 
 def signatures(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Hashes of the content of each hash range, for the set's own size class and the next one."""
+    """Hashes of the content of each hash range, for the set's own size class and the next one.
+
+    Empty ranges count only in a set that has so many of them that they may be all it shares with another.
+    """
     c = classes.of(len(grams))
     sums = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)), out=sums[1:])
     out = []
     for k in (c, c + 1):
-        n = classes.ranges(k)
+        n, common = classes.ranges(k)
         if n > 1:
             part = ((grams >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-            ends = np.cumsum(np.bincount(part, minlength=n))
+            filled = np.bincount(part, minlength=n)
+            ends = np.cumsum(filled)
             total = sums[ends]
             total[1:] -= sums[ends[:-1]]
-            out.append(mix(total + mix(np.arange(n, dtype=np.uint64) + np.uint64(k << 32))))
+            marks = mix(total + mix(np.arange(n, dtype=np.uint64) + np.uint64(k << 32)))
+            out.append(marks if (filled == 0).sum() >= common else marks[filled > 0])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -195,11 +205,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     64-bit hashes. Copies of a set take part once, however many there are.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = written(_describe(docs, n, percent), "shingle-sets")
+    marked = written(_describe(docs, n, percent), "shingle-marks")
+    sets = written(marked.drop("marks"), "shingle-sets")
     same = Window.partitionBy("mark")
-    links = (sets.select("set_id", F.explode("marks").alias("mark"))
+    links = (marked.select("set_id", F.explode("marks").alias("mark"))
              .select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b")).where("a > b").distinct())
     blocks = written(components(links), "shingle-blocks")
+    discard(marked)
     chosen = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .join(blocks, F.col("set_id") == F.col("node"), "left_semi"))
 

@@ -12,7 +12,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return workspace_dir(spark, "llm", f"{name}-{new_run_id()}")
 
 
-def written(df: DataFrame, name: str, schema=None) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     Later steps start from the files, so a lost executor costs them nothing
@@ -20,4 +20,13 @@ def written(df: DataFrame, name: str, schema=None) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._work_folder = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`written` made. What was derived from it must be written by then."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table._work_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -23,7 +23,7 @@ from linkwise.llm.words import Words, hash_words, mix, split_words
 WINDOW, STRIDE, HIDDEN = 64, 48, 8
 WORD_BITS, CHAR_BITS, CODE = 16, 12, 5
 # Labelled texts of each kind used for training, at most, and windows scored at once.
-TRAIN_EACH, BLOCK = 2000, 2048
+TRAIN_EACH, BLOCK = 1500, 2048
 # Texts that a word is taken to have been seen in beforehand, toxic ones in their usual share.
 PRIOR = 4
 # Texts that score at least this much count as toxic.
