@@ -22,7 +22,8 @@ from linkwise.llm.encoding import TextEncoder
 
 BLOCK_IDS = 1 << 20
 MIN_USES = 4
-MAX_ROUNDS = 4
+# Replacing ends when a round shortens the sequence by less than one part in this many.
+LEAST_GAIN = 20
 BINS = 16
 
 BLOCK = ("shard int, first_id long, n_ids long, doc_ids binary, missing binary, doc_lengths binary, "
@@ -37,13 +38,12 @@ def repair(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     the new symbols until no pair is used often enough.
     """
     seq, rules = ids.astype(np.uint32), []
-    for _ in range(MAX_ROUNDS):
-        if len(seq) < 2 * MIN_USES:
-            break
+    while len(seq) >= 2 * MIN_USES:
         pairs = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
         bins = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BINS)).astype(np.int64)
-        often = np.bincount(bins, minlength=1 << BINS).astype(np.int32)[bins]
-        pick = often >= MIN_USES
+        # Uses of the pair first, then its hash, so that neighbours rarely tie.
+        often = (np.bincount(bins, minlength=1 << BINS) << BINS)[bins] | bins
+        pick = often >= MIN_USES << BINS
         pick[1:] &= often[1:] > often[:-1]
         pick[:-1] &= often[:-1] >= often[1:]
         at = np.flatnonzero(pick)
@@ -66,7 +66,7 @@ def repair(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
         kinds = chosen[used]
         rules.append(np.stack([kinds >> np.uint64(32), kinds & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         first_symbol += len(kinds)
-        if len(at) < len(seq) // 20:
+        if len(at) * LEAST_GAIN < len(seq):
             break
     return (np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)), seq
 
