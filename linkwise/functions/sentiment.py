@@ -39,18 +39,11 @@ DISTANCE_DAMPING = (1.0, 0.95, 0.9)
 NEVER_SO_BOOST = (1.0, 1.5, 1.25)
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
-# The lexicon is broadcast to every task. It is a fixed word list (about
-# 1,500 rows) that does not grow with the reviews; a larger table is refused.
-MAX_LEXICON_TOKENS = 100_000
-
 SENTIMENT_COLS = ["neg", "neu", "pos", "compound"]
 
 
-def checked_lexicon(lexicon: DataFrame) -> DataFrame:
-    """(token, valence, kind) with lower-case tokens, after checking its size."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_TOKENS:
-        raise ValueError(f"lexicon has {n} rows; at most {MAX_LEXICON_TOKENS} are supported")
+def lower_lexicon(lexicon: DataFrame) -> DataFrame:
+    """(token, valence, kind) with lower-case tokens."""
     return lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("valence"),
                           F.lower("kind").alias("kind"))
 
@@ -74,7 +67,7 @@ def _lookup(tokens: DataFrame, lex: DataFrame, col: str, k: int) -> DataFrame:
                       F.when(F.col("kind") == "word", F.col("valence")).alias(f"_val{k}"),
                       F.when(F.col("kind").isin("booster", "dampener"), F.col("valence")).alias(f"_boost{k}"),
                       (F.col("kind") == "negation").alias(f"_negw{k}"))
-    return tokens.join(F.broadcast(side), col, "left")
+    return tokens.join(side, col, "left")
 
 
 def token_values(tokens: DataFrame) -> DataFrame:
@@ -121,7 +114,7 @@ def token_values(tokens: DataFrame) -> DataFrame:
 
 def sentiment_scores(df: DataFrame, lexicon: DataFrame, key: list[str], text_col: str = "text") -> DataFrame:
     """(key..., neg, neu, pos, compound) for each row of ``df``; ``key`` must identify rows."""
-    lex = checked_lexicon(lexicon)
+    lex = lower_lexicon(lexicon)
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = df.select(*key, tokenize(F.col(text_col)).alias("_W"),
                       F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(4)).alias("_ne"),

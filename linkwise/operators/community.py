@@ -97,7 +97,7 @@ def _one_level(state: DataFrame, W: DataFrame, m: float, resolution: float, seed
 
 
 def louvain(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, seed: int = 0,
-            min_gain: float = 1e-7, max_levels: int = 32, max_rounds: int = 64) -> DataFrame:
+            min_gain: float = 1e-7, max_levels: int = 1000, max_rounds: int = 10_000) -> DataFrame:
     """(id, community, modularity) for an unweighted undirected graph.
 
     ``nodes``: (id); ``edges``: (src, dst). Nodes without edges stay alone.
@@ -157,6 +157,8 @@ def _louvain(nodes: DataFrame, edges: DataFrame, resolution: float, seed: int, m
                      .join(inner, "a", "left")
                      .select("a", F.col("a").alias("c"), "k", (F.col("s0") + F.coalesce("si", F.lit(0.0))).alias("s"))
                      .checkpoint(eager=True))
+        else:
+            raise RuntimeError(f"communities did not settle in {max_levels} levels")
     assigned = idx.join(member, "vid").select("id", F.col("a").alias("raw"))
     # number communities by size descending, then smallest member id
     comms = assigned.groupBy("raw").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))

@@ -81,7 +81,11 @@ def score_histogram(pairs: DataFrame, cols=("AA_score", "jaccard"), bins: int =
             continue
         lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (float(mn), float(mx))
         width = (hi - lo) / bins
-        b = F.least(F.floor((F.col(c) - lo) / width).cast("int") + 1, F.lit(bins))
+        # The quotient may round over an edge: compare with the edges as they are listed.
+        q = F.floor((F.col(c) - lo) / width)
+        q = q - F.when(F.col(c) < F.lit(lo) + q * width, 1).otherwise(0)
+        q = q + F.when(F.col(c) >= F.lit(lo) + (q + 1) * width, 1).otherwise(0)
+        b = F.greatest(F.least(q.cast("int") + 1, F.lit(bins)), F.lit(1))
         counts = pairs.where(F.col(c).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
         edges = spark.range(1, bins + 1).select(
             F.col("id").cast("int").alias("bin"), (F.lit(lo) + (F.col("id") - 1) * width).alias("lo"),

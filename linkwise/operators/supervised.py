@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.functions.columns import sample_key
@@ -157,6 +157,18 @@ class LinkModel:
                              vector_to_array("probability")[1].cast("double").alias("score"))
 
 
+def save_link_model(link: LinkModel, folder: str) -> None:
+    """Store regression and feature scaling under ``folder``, replacing an earlier model."""
+    link.model.write().overwrite().save(f"{folder}/regression")
+    link.scaler.table(SparkSession.active()).coalesce(1).write.mode("overwrite").parquet(f"{folder}/scaler")
+
+
+def load_link_model(spark: SparkSession, folder: str) -> LinkModel:
+    """The model stored by :func:`save_link_model`, ready to score new pairs."""
+    rows = {r.feature: (r.mean, r.sd) for r in spark.read.parquet(f"{folder}/scaler").collect()}
+    return LinkModel(Standardizer({c: rows[c] for c in FEATURES}), LogisticRegressionModel.load(f"{folder}/regression"))
+
+
 def fit_link_model(train: DataFrame, max_iter: int = 1000) -> LinkModel:
     """Standardise, weight classes to balance, and fit the L2 logistic regression."""
     scaler = Standardizer.fit(train)

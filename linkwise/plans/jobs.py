@@ -10,6 +10,7 @@ of eligible edges held out with minimum degree 2, seed 42.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -33,6 +34,8 @@ from linkwise.sources import files as S
 from linkwise.sources.schemas import EXPERIMENT_SCHEMA
 
 _PIPELINES: dict = {}
+# Largest total change of a PageRank round at its end: with damping 0.85 the values are then within 1e-6.
+PAGERANK_TOL = 1.5e-7
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +53,11 @@ def pipeline(spark: SparkSession, data_dir: str, min_user: int = DEFAULT_MIN_USE
     return _PIPELINES[key]
 
 
+def source_key(data_dir: str) -> str:
+    """Folder name for the outputs made from ``data_dir``, so results for two inputs can be held together."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def stored(df: DataFrame, *parts: str) -> DataFrame:
     """Write ``df`` under the work folder (replacing) and return it read back."""
     return S.store_table(df, workspace_dir(df.sparkSession, *parts))
@@ -59,17 +67,17 @@ def stored(df: DataFrame, *parts: str) -> DataFrame:
 
 def ingest_reviews(spark, data_dir):
     """Store the typed review table (user_id, product_id, rating, text, event_time, seq) and read it back."""
-    return S.ingest_reviews(spark, table_path(data_dir, "reviews"), workspace_dir(spark, "tables", "reviews"))
+    return S.ingest_reviews(spark, table_path(data_dir, "reviews"), workspace_dir(spark, source_key(data_dir), "tables", "reviews"))
 
 
 def ingest_products(spark, data_dir):
     """Store the typed catalogue table: the six columns the analytics read, plus seq."""
-    return S.ingest_products(spark, table_path(data_dir, "products"), workspace_dir(spark, "tables", "products"))
+    return S.ingest_products(spark, table_path(data_dir, "products"), workspace_dir(spark, source_key(data_dir), "tables", "products"))
 
 
 def stage_reviews_parquet(spark, data_dir, rows_per_file: int = 100_000):
     """Convert the raw reviews into Parquet parts of at most ``rows_per_file`` rows, all columns unchanged."""
-    return S.stage_parquet(spark, table_path(data_dir, "reviews"), workspace_dir(spark, "staged", "reviews"),
+    return S.stage_parquet(spark, table_path(data_dir, "reviews"), workspace_dir(spark, source_key(data_dir), "staged", "reviews"),
                            rows_per_file)
 
 
@@ -77,7 +85,7 @@ def export_tagged_results(spark, data_dir, tag: str = "default", base: str = "re
                           table: DataFrame | None = None):
     """Write a result table (by default the top-k recommendations) as headed CSV
     '<base>__<tag>' and read it back with its declared schema."""
-    folder = workspace_dir(spark, "exports")
+    folder = workspace_dir(spark, source_key(data_dir), "exports")
     df = table if table is not None else top_k_recommendations(spark, data_dir)
     path = S.write_table(df, folder, base, tag)
     return S.read_table(spark, path, df.schema)
@@ -117,7 +125,7 @@ def build_review_subsample(spark, data_dir, min_user: int = DEFAULT_MIN_USER, mi
     _store_graph(p, "subsample")
     cols = ["rating", "product_id", "user_id", "main_category", "average_rating", "rating_number", "price",
             "categories", *SENTIMENT_COLS]
-    return stored(p.enriched.select(*cols), "subsample", "reviews")
+    return stored(p.enriched.select(*cols), source_key(data_dir), "subsample", "reviews")
 
 
 def _store_graph(p: ReviewPipeline, name: str) -> dict:
@@ -136,22 +144,22 @@ def build_review_graph(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_pr
 
 def build_vertices(spark, data_dir):
     """Store one vertex per product (attributes of its first row) and per user."""
-    return stored(pipeline(spark, data_dir).vertices, "graph", "vertices")
+    return stored(pipeline(spark, data_dir).vertices, source_key(data_dir), "graph", "vertices")
 
 
 def build_edges(spark, data_dir):
     """Store one edge per reviewed pair with the rating and sentiment of its last review."""
-    return stored(pipeline(spark, data_dir, with_sentiment=True).edges, "graph", "edges")
+    return stored(pipeline(spark, data_dir, with_sentiment=True).edges, source_key(data_dir), "graph", "edges")
 
 
 def project_users(spark, data_dir):
     """Store the user projection: users linked when they reviewed a common product."""
-    return stored(pipeline(spark, data_dir).user_projection, "graph", "user_projection")
+    return stored(pipeline(spark, data_dir).user_projection, source_key(data_dir), "graph", "user_projection")
 
 
 def project_products(spark, data_dir):
     """Store the product projection: products linked when a common user reviewed both."""
-    return stored(pipeline(spark, data_dir).product_projection, "graph", "product_projection")
+    return stored(pipeline(spark, data_dir).product_projection, source_key(data_dir), "graph", "product_projection")
 
 
 def graph_summary(spark, data_dir):
@@ -185,7 +193,7 @@ def degree_centrality(spark, data_dir):
 
 def pagerank(spark, data_dir):
     """PageRank of every vertex of the review graph (damping 0.85)."""
-    return C.pagerank(pipeline(spark, data_dir).index)
+    return C.pagerank(pipeline(spark, data_dir).index, tol=PAGERANK_TOL, absolute_tol=True)
 
 
 def closeness_centrality(spark, data_dir):
@@ -203,7 +211,7 @@ def graph_measures(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     g = C.index_graph(vertices, edges)
     comp = C.component_ids(g)
     out = (G.degree_centrality(vertices, edges)
-           .join(C.pagerank(g), ["type", "id"])
+           .join(C.pagerank(g, tol=PAGERANK_TOL, absolute_tol=True), ["type", "id"])
            .join(C.closeness_centrality(g), ["type", "id"])
            .join(C.eigenvector_centrality(g, comp=comp), ["type", "id"]))
     return out.select("type", "id", "deg", "pagerank", "closeness", "eig").checkpoint(eager=True)
@@ -242,7 +250,7 @@ def jaccard_similarity(spark, data_dir):
 def product_similarity(spark, data_dir):
     """Store the product-pair table with both Adamic-Adar and Jaccard scores."""
     t = _similarity_table(pipeline(spark, data_dir)).select("product_u", "product_v", "AA_score", "jaccard")
-    return stored(t, "similarity", "products_projection")
+    return stored(t, source_key(data_dir), "similarity", "products_projection")
 
 
 def select_similarity_metric(spark, data_dir, metric: str | None = "AA_score"):
@@ -328,14 +336,14 @@ def eligible_edges(spark, data_dir, min_degree: int = 2):
 
 def holdout_edges(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
     """Store the hidden links: an exact, repeatable fraction of the eligible edges."""
-    return stored(_hidden(pipeline(spark, data_dir), fraction, min_degree, seed), "split", "hidden_links")
+    return stored(_hidden(pipeline(spark, data_dir), fraction, min_degree, seed), source_key(data_dir), "split", "hidden_links")
 
 
 def training_graph(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
     """Store the review graph without the hidden links."""
     p = pipeline(spark, data_dir)
     train = H.training_graph(p.edges, _hidden(p, fraction, min_degree, seed)).select("user_id", "product_id")
-    return stored(train, "split", "training_edges")
+    return stored(train, source_key(data_dir), "split", "training_edges")
 
 
 def split_report(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
@@ -407,9 +415,9 @@ def similarity_recommendations(spark, data_dir, fraction: float = 0.10, min_degr
     if aggregation not in R.AGGREGATIONS:
         raise ValueError(f"unknown aggregation {aggregation!r}")
     p = pipeline(spark, data_dir)
-    stored(_hidden(p, fraction, min_degree, seed), "runs", tag or "untagged", "hidden_links")
+    stored(_hidden(p, fraction, min_degree, seed), source_key(data_dir), "runs", tag or "untagged", "hidden_links")
     top = _lean_top_k(p, metric, aggregation, fraction, min_degree, seed, k)
-    return stored(top, "runs", tag or "untagged", "recommendations_topk")
+    return stored(top, source_key(data_dir), "runs", tag or "untagged", "recommendations_topk")
 
 
 def training_similarity_recommendations(spark, data_dir, fraction: float = 0.10, min_degree: int = 2,
@@ -426,7 +434,7 @@ def training_similarity_recommendations(spark, data_dir, fraction: float = 0.10,
     pairs = L.product_similarity(p.product_nodes, proj, include_zero=False, non_adjacent=False)
     products = p.product_nodes.select(F.col("id").alias("product_id"))
     scores = R.item_scores(train, products, R.symmetrize(pairs, metric), aggregation)
-    return stored(R.top_k(scores, k), "runs", tag or "training", "recommendations_topk")
+    return stored(R.top_k(scores, k), source_key(data_dir), "runs", tag or "training", "recommendations_topk")
 
 
 # ------------------------------------------------------------------ evaluation
@@ -473,7 +481,7 @@ def roc_curve(spark, data_dir):
 def metrics_table(spark, data_dir, ks=E.DEFAULT_KS, tag: str | None = None):
     """Store precision@k and recall@k for each cut-off, then AUC."""
     recs, hidden = _default_eval_inputs(spark, data_dir)
-    return stored(E.metrics_table(recs, hidden, ks), "runs", tag or "untagged", "evaluation_metrics")
+    return stored(E.metrics_table(recs, hidden, ks), source_key(data_dir), "runs", tag or "untagged", "evaluation_metrics")
 
 
 # ------------------------------------------------------------------ supervised link prediction
@@ -533,7 +541,7 @@ def training_communities(spark, data_dir, fraction: float = 0.10, min_degree: in
 def node_features(spark, data_dir):
     """Store review-level rows with both ends' graph measures and communities."""
     feats = _node_features(pipeline(spark, data_dir)).drop("row_key")
-    return stored(feats, "features", "node_features")
+    return stored(feats, source_key(data_dir), "features", "node_features")
 
 
 def training_positives(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
@@ -572,10 +580,14 @@ def pair_features(spark, data_dir):
     return P.pair_features(P.test_candidates(hidden, pos).select("user_id", "product_id"), ent)
 
 
+# Unseen products scored per test user when an experiment names no number.
+EXTRA_CANDIDATES = 100
+
+
 class SupervisedRun:
     """All stages of one supervised run, built once."""
 
-    def __init__(self, spark, data_dir, fraction=0.10, min_degree=5, per_positive=2, extra=100,
+    def __init__(self, spark, data_dir, fraction=0.10, min_degree=2, per_positive=2, extra=None,
                  train_fraction=1.0, seed=42, leak_free=False):
         p = pipeline(spark, data_dir)
         self.spark = spark
@@ -588,7 +600,7 @@ class SupervisedRun:
         self.train = P.training_set(P.pair_features(self.sub.select("user_id", "product_id"), self.entities),
                                     P.pair_features(self.negatives, self.entities)).checkpoint(eager=True)
         self._model = None
-        self.extra, self.seed = extra, seed
+        self.extra, self.seed = EXTRA_CANDIDATES if extra is None else extra, seed
 
     @property
     def model(self) -> P.LinkModel:
@@ -620,14 +632,18 @@ def training_set(spark, data_dir):
 
 def standardize_features(spark, data_dir):
     """Mean and population deviation of each training feature."""
-    return _supervised(spark, data_dir).model.scaler.table(spark)
+    return P.Standardizer.fit(_supervised(spark, data_dir).train).table(spark)
 
 
 def fit_link_model(spark, data_dir):
-    """Fit and store the class-balanced logistic regression; its coefficients and intercept."""
+    """Fit the class-balanced logistic regression; its coefficients and intercept.
+
+    Model and feature scaling are stored together; :func:`linkwise.operators.supervised.load_link_model`
+    reads them back to score new pairs.
+    """
     run = _supervised(spark, data_dir)
-    folder = workspace_dir(spark, "models", "link_model")
-    run.model.model.write().overwrite().save(folder)
+    folder = workspace_dir(spark, source_key(data_dir), "models", "link_model")
+    P.save_link_model(run.model, folder)
     return run.model.coefficients(spark)
 
 
@@ -646,7 +662,7 @@ def supervised_recommendations(spark, data_dir, fraction: float = 0.10, min_degr
                                tag: str | None = None):
     run = _supervised(spark, data_dir, fraction=fraction, min_degree=min_degree, per_positive=per_positive,
                       extra=extra, train_fraction=train_fraction, seed=seed)
-    return stored(R.top_k(run.scores(), k), "runs", tag or "supervised", "recommendations_topk")
+    return stored(R.top_k(run.scores(), k), source_key(data_dir), "runs", tag or "supervised", "recommendations_topk")
 
 
 # ------------------------------------------------------------------ experiments
@@ -667,9 +683,9 @@ def run_experiment(spark, data_dir, row) -> DataFrame:
         hidden = _hidden(pipeline(spark, data_dir), row.test_fraction, row.min_degree, row.seed)
     else:
         raise ValueError(f"unknown method {row.method!r} in experiment {row.tag!r}")
-    stored(hidden, "runs", row.tag, "hidden_links")
+    stored(hidden, source_key(data_dir), "runs", row.tag, "hidden_links")
     metrics = E.metrics_table(recs, hidden, list(row.ks), row.auc_neg_multiplier, row.seed)
-    metrics = stored(metrics.withColumn("pos", F.monotonically_increasing_id()), "runs", row.tag, "evaluation_metrics")
+    metrics = stored(metrics.withColumn("pos", F.monotonically_increasing_id()), source_key(data_dir), "runs", row.tag, "evaluation_metrics")
     return metrics.orderBy("pos").select(F.lit(row.tag).alias("tag"), "metric", "value")
 
 
@@ -707,9 +723,9 @@ def leak_free_supervised_experiment(spark, data_dir, tag: str | None = None):
                       per_positive=row.neg_per_positive, extra=row.extra_candidates, train_fraction=1.0,
                       seed=row.seed, leak_free=True)
     run_tag = f"{row.tag}__leakfree"
-    recs = stored(R.top_k(run.scores(), row.top_k), "runs", run_tag, "recommendations_topk")
+    recs = stored(R.top_k(run.scores(), row.top_k), source_key(data_dir), "runs", run_tag, "recommendations_topk")
     metrics = E.metrics_table(recs, run.hidden, list(row.ks), row.auc_neg_multiplier, row.seed)
-    metrics = stored(metrics.withColumn("pos", F.monotonically_increasing_id()), "runs", run_tag,
+    metrics = stored(metrics.withColumn("pos", F.monotonically_increasing_id()), source_key(data_dir), "runs", run_tag,
                      "evaluation_metrics")
     return metrics.orderBy("pos").select(F.lit(run_tag).alias("tag"), "metric", "value")
 
@@ -720,19 +736,18 @@ def experiment_grid(spark, data_dir):
     A row that cannot run (an unknown method, metric or aggregation, or a
     split that leaves nothing to evaluate) is an error for that row alone: it
     is reported in the log and contributes no metrics. With no row left the
-    grid itself is an error.
+    result is an empty table.
     """
-    out, failed = None, []
+    out = None
     for row in _experiments(spark, data_dir):
         try:
             m = run_experiment(spark, data_dir, row)
         except ValueError as exc:
-            failed.append(row.tag)
             _log.warning("experiment %s not run: %s", row.tag, exc)
             continue
         out = m if out is None else out.unionByName(m)
     if out is None:
-        raise ValueError(f"no experiment could run (failed: {', '.join(failed)})")
+        return spark.createDataFrame([], "tag string, metric string, value double")
     return out
 
 

@@ -130,17 +130,28 @@ def tagged_name(base: str, tag: str | None = None, ext: str = "csv") -> str:
     return f"{base}__{tag}.{ext}" if tag else f"{base}.{ext}"
 
 
+CSV_OPTIONS = {"escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def _marked(text):
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
 def write_table(df: DataFrame, folder: str, base: str, tag: str | None = None) -> str:
     """Write a headed CSV under ``folder/base__tag.csv``, replacing an earlier one.
 
     Lists are written as JSON text. Quotes are escaped by doubling, and values
-    with commas, quotes or newlines are quoted, so text survives a round trip.
+    with commas, quotes or newlines are quoted. Null is written as ``\\N``, and a
+    text that begins with a backslash gets one more, so null, empty and blank
+    texts stay apart in a round trip.
     """
     path = _join(folder, tagged_name(base, tag))
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
-            else F.col(f.name) for f in df.schema.fields]
+            else _marked(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields]
     (df.select(*cols).write.mode("overwrite")
-       .option("header", True).option("quoteAll", False).option("escape", '"')
+       .option("header", True).options(**CSV_OPTIONS)
        .csv(path))
     return path
 
@@ -155,7 +166,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(path)
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).options(**CSV_OPTIONS).csv(path)
     stray = [c for c in raw.columns if c in ("", "_c0", "Unnamed: 0")]
     raw = raw.drop(*stray)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -167,6 +178,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.from_json(c, f.dataType).alias(f.name))
         else:
+            c = F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c) if isinstance(f.dataType, T.StringType) else c
             cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 

@@ -62,3 +62,13 @@ def test_degree_reports(spark):
     # degrees A 3, B 2, C 2, D 1
     assert (s.n, s.mean, s.p25, s.p50, s.p75) == (4, 2.0, 1.75, 2.0, 2.25)
     assert sorted(tuple(r) for r in D.degree_histogram(pairs).collect()) == [(0, 0), (1, 1), (2, 2), (3, 1)]
+
+
+def test_histogram_counts_agree_with_listed_edges(spark):
+    from linkwise.operators.profile import score_histogram
+
+    values = [i / 100 for i in range(101)]
+    pairs = spark.createDataFrame([(v,) for v in values], "AA_score double")
+    for r in score_histogram(pairs, cols=("AA_score",)).collect():
+        inside = [v for v in values if r.lo <= v < r.hi or r.bin == 50 and v == r.hi]
+        assert r["count"] == len(inside), (r.bin, r.lo, r.hi)

@@ -82,3 +82,10 @@ def test_graph_tables_round_trip(spark):
     assert sorted(tuple(r) for r in back["vertices"].collect()) == [("0012", "product"), ("0012", "user")]
     with pytest.raises(FileNotFoundError):
         S.load_graph(spark, os.path.join(folder, "absent"))
+
+
+def test_csv_keeps_blank_empty_and_null_apart(spark):
+    texts = [" a ", "", None, "  ", "\\N", "\\\\x", 'q"uo,te', "line\nbreak", "\t", "plain"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    path = S.write_table(df, tempfile.mkdtemp(prefix="linkwise-csv-"), "texts")
+    assert [r.t for r in S.read_table(spark, path, df.schema).orderBy("i").collect()] == texts
