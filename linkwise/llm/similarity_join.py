@@ -9,11 +9,14 @@ compared n-gram by n-gram.
 The trees are built per block, so that no pair is missed and none is looked for
 among all documents: similar sets differ in at most ``d`` n-grams, so of more
 than ``d`` hash ranges at least one holds exactly the same n-grams in both. Sets
-that share the content of a range share a block.
+that share the content of a range share a block. There are more ranges than
+that, so similar sets share several, and each set can leave out the few that it
+shares with most others: passages found in many documents then join no blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwise.llm.components import components
-from linkwise.llm.store import discard, written
+from linkwise.llm.store import written
 from linkwise.llm.words import hash_words, mix, split_words
 
 GROUPS = 32
 LEAF = 16
-# Sets in one tree; larger blocks are cut into tiles and every pair of tiles gets a tree.
+# Sets in one tree; larger blocks are parted by size, then cut into tiles, and every pair of tiles gets a tree.
 TILE = 4096
 
 
@@ -66,24 +69,26 @@ class SizeClasses:
     def ranges(self, c: int) -> tuple[int, int]:
         """Hash ranges for sets up to class ``c``, and how many of them similar sets have in common at least.
 
-        There is room for a few empty ranges, which say nothing about a set.
+        The more they have in common, the more frequent ones each of them can leave out.
         """
         while len(self.tops) <= c:
             self.of(self.tops[-1] + 1)
         differ = 2 * self.tops[c] * (100 - self.percent) // (100 + self.percent)
-        spare = 2 + differ // 10 if differ else 1
+        spare = 2 + differ // 4 if differ else 1
         return differ + spare, spare
 
 
-def signatures(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
+def signatures(grams: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the content of each hash range, for the set's own size class and the next one.
 
-    Empty ranges count only in a set that has so many of them that they may be all it shares with another.
+    The second array holds twice the number of marks of that class which the
+    set can leave out, plus 1 for the next class. Empty ranges count only in a
+    set that has so many of them that they may be all it shares with another.
     """
     c = classes.of(len(grams))
     sums = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)), out=sums[1:])
-    out = []
+    out, slack = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     for k in (c, c + 1):
         n, common = classes.ranges(k)
         if n > 1:
@@ -93,8 +98,10 @@ def signatures(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
             total = sums[ends]
             total[1:] -= sums[ends[:-1]]
             marks = mix(total + mix(np.arange(n, dtype=np.uint64) + np.uint64(k << 32)))
-            out.append(marks if (filled == 0).sum() >= common else marks[filled > 0])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            empty = int((filled == 0).sum())
+            out.append(marks if empty >= common else marks[filled > 0])
+            slack.append(np.full(len(out[-1]), 2 * max(common - empty - 1, 0) + k - c, np.int32))
+    return np.concatenate(out), np.concatenate(slack)
 
 
 def set_id(grams: np.ndarray) -> int | None:
@@ -102,23 +109,53 @@ def set_id(grams: np.ndarray) -> int | None:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].astype(np.int64)) if len(grams) else None
 
 
-def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signatures) per document."""
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id) per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
                 sets = ngram_sets(part.column(1), n)
-                marks = [signatures(s, classes) if len(s) else s for s in sets]
-                offsets = np.cumsum([0, *map(len, marks)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_id(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(offsets, np.concatenate([*marks, np.zeros(0, np.uint64)]).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_id", "marks"])
+                     pa.array([set_id(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "set_id"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, marks array<long>")
+def _marks(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(set_id, mark, slack) for ``texts(set_id, text)``; see :func:`signatures`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = SizeClasses(percent)
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                part = batch.slice(i, 500)
+                # Where rows repeat an identifier, only the row with the wanted set counts.
+                found = [(key, *signatures(s, classes)) for key, s in zip(part.column(0).to_pylist(), ngram_sets(part.column(1), n))
+                         if set_id(s) == key]
+                if found:
+                    keys, marks, slack = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(np.array(keys, np.int64), [len(m) for m in marks])),
+                         pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(slack))],
+                        names=["set_id", "mark", "slack"])
+
+    return texts.select("set_id", "text").mapInArrow(run, "set_id long, mark long, slack int")
+
+
+def _candidate_links(marks: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets with a mark in common, each set's most frequent marks left out.
+
+    Similar sets share at least one mark more than either leaves out, and both
+    rank marks alike, so the rarest mark that they share is left out by neither.
+    """
+    same = Window.partitionBy("mark")
+    shared = (marks.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min("set_id").over(same).alias("low"),
+                           F.max("set_id").over(same).alias("high"))
+              .where("low < high").select("mark", "set_id", "slack", "n").distinct())
+    rank = F.row_number().over(Window.partitionBy("set_id", "slack").orderBy(F.desc("n"), "mark"))
+    kept = shared.select("mark", "set_id", (rank > F.shiftright("slack", 1)).alias("kept")).where("kept")
+    return (kept.select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b")).where("a > b").distinct())
 
 
 class CountTree:
@@ -169,29 +206,57 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _link_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) inside the blocks of ``members(block, tile, set_id, grams)``, enough to connect every component."""
-    def linked(ids: list[int], data: list[bytes]) -> pa.RecordBatch:
-        root = link_sets([np.frombuffer(d, np.uint64) for d in data], percent)
+def _place(blocks: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, set_id, block, part, tile): where each set is compared.
+
+    Blocks of more than ``TILE`` sets are parted by size: a set meets those of
+    its own size range and of the next one. A part that is still larger is cut
+    into tiles, and every pair of tiles is compared.
+    """
+    # A little wider than the ratio of similar sizes, so that rounding never puts them two ranges apart.
+    width = math.log(100 / percent) + 1e-3
+    size = F.floor(F.log("n_shingles") / width).cast("int")
+    large = blocks.groupBy("root").agg((F.count(F.lit(1)) > TILE).alias("large"))
+    parted = (blocks.join(large, "root").join(chosen, F.col("node") == F.col("set_id"))
+              .select("doc_id", "set_id", F.col("root").alias("block"),
+                      F.explode(F.when(F.col("large"), F.array(size, size + 1)).otherwise(F.array(F.lit(-1)))).alias("part")))
+    parted = written(parted, "shingle-parts")
+    tiles = parted.groupBy("block", "part").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+    own, other = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int"), F.col("other")
+    return (parted.join(tiles, ["block", "part"])
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select("doc_id", "set_id", "block", "part",
+                    (F.least(own, other) * F.col("tiles") + F.greatest(own, other)).alias("tile")))
+
+
+def _link_blocks(members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) inside the tiles of ``members(block, part, tile, set_id, text)``, enough to connect every component."""
+    place = ["block", "part", "tile"]
+
+    def linked(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        root = link_sets(sets, percent)
         ids = np.array(ids, np.int64)
         at = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[root[at]])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, data = None, [], []
+        here, ids, sets = None, [], []
         for batch in batches:
-            for key, tile, i, grams in zip(*[batch.column(k).to_pylist() for k in range(4)]):
-                if (key, tile) != block:
-                    if len(ids) > 1:
-                        yield linked(ids, data)
-                    block, ids, data = (key, tile), [], []
-                ids.append(i)
-                data.append(grams)
+            for i in range(0, len(batch), 500):
+                part = batch.slice(i, 500)
+                for *at, key, grams in zip(*[part.column(k).to_pylist() for k in range(4)], ngram_sets(part.column(4), n)):
+                    if at != here:
+                        if len(ids) > 1:
+                            yield linked(ids, sets)
+                        here, ids, sets = at, [], []
+                    if set_id(grams) == key and (not ids or ids[-1] != key):
+                        ids.append(key)
+                        sets.append(grams)
         if len(ids) > 1:
-            yield linked(ids, data)
+            yield linked(ids, sets)
 
-    return (members.repartition("block", "tile").sortWithinPartitions("block", "tile", "set_id")
-            .select("block", "tile", "set_id", "grams").mapInArrow(run, "a long, b long"))
+    return (members.repartition(*place).sortWithinPartitions(*place, "set_id")
+            .select(*place, "set_id", "text").mapInArrow(run, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -205,34 +270,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     64-bit hashes. Copies of a set take part once, however many there are.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    marked = written(_describe(docs, n, percent), "shingle-marks")
-    sets = written(marked.drop("marks"), "shingle-sets")
-    same = Window.partitionBy("mark")
-    links = (marked.select("set_id", F.explode("marks").alias("mark"))
-             .select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b")).where("a > b").distinct())
-    blocks = written(components(links), "shingle-blocks")
-    discard(marked)
-    chosen = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-              .join(blocks, F.col("set_id") == F.col("node"), "left_semi"))
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 1000):
-                found = ngram_sets(batch.column(0).slice(i, 1000), n)
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()),
-                                                  pa.array([s.tobytes() for s in found], pa.binary())],
-                                                 names=["set_id", "grams"])
-
-    content = (docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text")
-               .mapInArrow(grams, "set_id long, grams binary").where("set_id is not null"))
-    tiles = blocks.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    placed = blocks.join(tiles, "root").select(
-        F.col("node").alias("set_id"), F.col("root").alias("block"), "tiles",
-        F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("own"))
-    members = (content.dropDuplicates(["set_id"]).join(placed, "set_id")
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-               .withColumn("tile", F.least("own", "other") * F.col("tiles") + F.greatest("own", "other")))
-    found = components(_link_blocks(members, percent))
+    sets = written(_describe(docs, n), "shingle-sets")
+    chosen = written(sets.where("set_id is not null").groupBy("set_id")
+                     .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
+    marks = _marks(docs.join(chosen.select("doc_id", "set_id"), "doc_id"), n, percent)
+    blocks = written(components(_candidate_links(marks)), "shingle-blocks")
+    places = written(_place(blocks, chosen, percent), "shingle-places")
+    found = components(_link_blocks(docs.join(places, "doc_id"), n, percent))
     key = F.coalesce("root", "set_id")
     rows = sets.select("doc_id", "n_shingles", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
     rows = rows.select("doc_id", "n_shingles", key.alias("component"))
