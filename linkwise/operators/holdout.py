@@ -50,11 +50,10 @@ def split_report(n_vertices: int, n_edges: int, n_eligible: int, n_removed: int,
                                         "share_after double, ratio double, grade string")
 
 
-def holdout_coverage(hidden: DataFrame, similarity: DataFrame) -> DataFrame:
-    """Distinct held-out products, scored products, both, and held out only (one row)."""
+def holdout_coverage(hidden: DataFrame, scored: DataFrame) -> DataFrame:
+    """Distinct held-out products, scored products (``scored`` has column id), both, and held out only (one row)."""
     h = hidden.select(F.col("product_id").alias("p")).distinct().withColumn("h", F.lit(True))
-    s = (similarity.select(F.explode(F.array("product_u", "product_v")).alias("p")).distinct()
-         .withColumn("s", F.lit(True)))
+    s = scored.select(F.col("id").alias("p")).distinct().withColumn("s", F.lit(True))
     both = h.join(s, "p", "full")
     return both.agg(
         F.count(F.when(F.col("h"), 1)).cast("long").alias("hidden_products"),

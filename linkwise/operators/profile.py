@@ -71,9 +71,16 @@ def correlation_matrix(df: DataFrame, cols=CORR_COLS) -> DataFrame:
     return df.agg(F.array(*aggs).alias("m")).select(F.explode("m").alias("m")).select("m.*")
 
 
-def score_histogram(pairs: DataFrame, cols=("AA_score", "jaccard"), bins: int = 50) -> DataFrame:
-    """(column, bin, lo, hi, count): equal-width bins over min..max, last bin closed, empty bins 0."""
+def score_histogram(pairs: DataFrame, cols=("AA_score", "jaccard"), bins: int = 50, zero_pairs: int = 0) -> DataFrame:
+    """(column, bin, lo, hi, count): equal-width bins over min..max, last bin closed, empty bins 0.
+
+    ``zero_pairs`` is the number of further pairs that score 0 and are not in the table.
+    """
     spark = pairs.sparkSession
+    pairs = pairs.select(*cols, F.lit(1).cast("long").alias("_pairs"))
+    if zero_pairs:
+        pairs = pairs.unionByName(spark.range(1).select(*[F.lit(0.0).alias(c) for c in cols],
+                                                        F.lit(zero_pairs).cast("long").alias("_pairs")))
     out = None
     for c in cols:
         mn, mx = pairs.agg(F.min(c), F.max(c)).collect()[0]
@@ -86,7 +93,7 @@ def score_histogram(pairs: DataFrame, cols=("AA_score", "jaccard"), bins: int =
         q = q - F.when(F.col(c) < F.lit(lo) + q * width, 1).otherwise(0)
         q = q + F.when(F.col(c) >= F.lit(lo) + (q + 1) * width, 1).otherwise(0)
         b = F.greatest(F.least(q.cast("int") + 1, F.lit(bins)), F.lit(1))
-        counts = pairs.where(F.col(c).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+        counts = pairs.where(F.col(c).isNotNull()).groupBy(b.alias("bin")).agg(F.sum("_pairs").alias("count"))
         edges = spark.range(1, bins + 1).select(
             F.col("id").cast("int").alias("bin"), (F.lit(lo) + (F.col("id") - 1) * width).alias("lo"),
             F.when(F.col("id") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * width).alias("hi"))
@@ -106,9 +113,18 @@ def pair_table_degrees(pairs: DataFrame) -> DataFrame:
     return projection_degrees(nodes, und)
 
 
-def degree_summary(pairs: DataFrame) -> DataFrame:
-    """(n, mean, p25, p50, p75) of degrees in the pair-table graph (one row)."""
-    deg = pair_table_degrees(pairs)
+def non_adjacent_degrees(nodes: DataFrame, proj: DataFrame) -> DataFrame:
+    """:func:`pair_table_degrees` of the table of all pairs not linked in ``proj``, without building it.
+
+    A node is paired with every other one except its neighbours; nodes in no pair are left out.
+    """
+    n = nodes.count()
+    return projection_degrees(nodes, proj).select("id", (F.lit(n - 1) - F.col("degree")).alias("degree")).where(
+        "degree > 0")
+
+
+def degree_summary(deg: DataFrame) -> DataFrame:
+    """(n, mean, p25, p50, p75) of the degrees (id, degree) of a graph (one row)."""
     stats = deg.agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg("degree").alias("mean")).withColumn(
         "_k", F.lit(1))
     q = exact_quantiles(deg, [], "degree", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n").withColumn(
@@ -116,12 +132,11 @@ def degree_summary(pairs: DataFrame) -> DataFrame:
     return stats.join(q, "_k", "left").select("n", "mean", "p25", "p50", "p75")
 
 
-def degree_histogram(pairs: DataFrame) -> DataFrame:
-    """(degree, products) for degree 0..max, zero-filled."""
-    deg = pair_table_degrees(pairs)
+def degree_histogram(deg: DataFrame) -> DataFrame:
+    """(degree, products) for degree 0..max of the degrees (id, degree) of a graph, zero-filled."""
     counts = deg.groupBy("degree").agg(F.count(F.lit(1)).alias("products"))
     mx = deg.agg(F.max("degree")).collect()[0][0]
-    spark = pairs.sparkSession
+    spark = deg.sparkSession
     if mx is None:
         return spark.createDataFrame([], "degree bigint, products bigint")
     return spark.range(0, mx + 1).select(F.col("id").alias("degree")).join(counts, "degree", "left").select(

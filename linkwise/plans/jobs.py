@@ -44,13 +44,35 @@ def reset_shared_stages() -> None:
     _PIPELINES.clear()
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the files that the shared stages are built from."""
+    found = []
+    for name in ("reviews", "products", "lexicon"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(found))
+
+
+def _shared(spark: SparkSession, data_dir: str, key: tuple, build):
+    """What ``build`` made for ``key`` earlier, or anew when input files have changed since."""
+    state = _input_state(spark, data_dir)
+    held = _PIPELINES.get(key)
+    if held is None or held[0] != state:
+        for old in vars(held[1]).values() if held else ():
+            if isinstance(old, DataFrame):
+                old.unpersist()
+        held = _PIPELINES[key] = (state, build())
+    return held[1]
+
+
 def pipeline(spark: SparkSession, data_dir: str, min_user: int = DEFAULT_MIN_USER,
              min_product: int = DEFAULT_MIN_PRODUCT, with_sentiment: bool = False) -> ReviewPipeline:
-    """Shared pipeline per (session, folder, thresholds), so jobs in one session reuse stages."""
+    """Shared pipeline per (session, folder, thresholds), so jobs in one session reuse stages until the input changes."""
     key = (id(spark), data_dir, min_user, min_product, with_sentiment)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = ReviewPipeline(spark, data_dir, min_user, min_product, with_sentiment)
-    return _PIPELINES[key]
+    return _shared(spark, data_dir, key,
+                   lambda: ReviewPipeline(spark, data_dir, min_user, min_product, with_sentiment))
 
 
 def source_key(data_dir: str) -> str:
@@ -358,10 +380,10 @@ def split_report(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, s
                           before, after, spark)
 
 
-def holdout_coverage(spark, data_dir):
+def holdout_coverage(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
     """Hidden products against the products of the pair-score table."""
-    p = pipeline(spark, data_dir)
-    return H.holdout_coverage(_hidden(p), _similarity_table(p))
+    p = pipeline(spark, data_dir, min_user, min_product)
+    return H.holdout_coverage(_hidden(p), D.non_adjacent_degrees(p.product_nodes, p.product_projection))
 
 
 # ------------------------------------------------------------------ item-based recommendation
@@ -620,9 +642,7 @@ class SupervisedRun:
 
 def _supervised(spark, data_dir, **kw) -> SupervisedRun:
     key = ("supervised", id(spark), data_dir, tuple(sorted(kw.items())))
-    if key not in _PIPELINES:
-        _PIPELINES[key] = SupervisedRun(spark, data_dir, **kw)
-    return _PIPELINES[key]
+    return _shared(spark, data_dir, key, lambda: SupervisedRun(spark, data_dir, **kw))
 
 
 def training_set(spark, data_dir):
@@ -772,16 +792,20 @@ def correlation_matrix(spark, data_dir):
     return D.correlation_matrix(_profile_rows(spark, data_dir))
 
 
-def score_histogram(spark, data_dir):
-    """Fifty equal-width bins of both pair scores."""
-    return D.score_histogram(_similarity_table(pipeline(spark, data_dir)))
+def score_histogram(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
+    """Fifty equal-width bins of both pair scores; pairs without a common neighbour are counted, not built."""
+    p = pipeline(spark, data_dir, min_user, min_product)
+    n, scored = p.product_nodes.count(), _sparse_similarity(p)
+    return D.score_histogram(scored, zero_pairs=n * (n - 1) // 2 - p.product_projection.count() - scored.count())
 
 
-def degree_summary(spark, data_dir):
+def degree_summary(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
     """Degree statistics of the graph formed by the pair-score table."""
-    return D.degree_summary(_similarity_table(pipeline(spark, data_dir)))
+    p = pipeline(spark, data_dir, min_user, min_product)
+    return D.degree_summary(D.non_adjacent_degrees(p.product_nodes, p.product_projection))
 
 
-def degree_histogram(spark, data_dir):
+def degree_histogram(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_product: int = DEFAULT_MIN_PRODUCT):
     """Products at each degree of the graph formed by the pair-score table."""
-    return D.degree_histogram(_similarity_table(pipeline(spark, data_dir)))
+    p = pipeline(spark, data_dir, min_user, min_product)
+    return D.degree_histogram(D.non_adjacent_degrees(p.product_nodes, p.product_projection))

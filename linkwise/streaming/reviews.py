@@ -33,7 +33,8 @@ from linkwise.sources.files import store_table
 from linkwise.sources.schemas import REVIEW_SCHEMA
 
 CLEAN_SCHEMA = "user_id string, product_id string, rating double, text string, first_seq bigint, epoch bigint"
-EDGE_SCHEMA = "user_id string, product_id string, rating double, text string, n_reviews bigint"
+# Bytes of new files that one micro-batch takes.
+BATCH_BYTES = 16 << 30
 COUNT_SCHEMA = "side string, id string, n bigint"
 
 
@@ -60,16 +61,13 @@ def merge_edges(clean: DataFrame) -> DataFrame:
 
 
 def read_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored edge table, or the merge of the clean table when none is stored yet."""
-    path = f"{table_dir}/edges"
-    if _exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(EDGE_SCHEMA).parquet(path)
+    """The edge table with every epoch ingested so far."""
     return merge_edges(read_clean(spark, table_dir))
 
 
 def store_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge the clean table into the edge table keyed by pair, replacing the stored one."""
-    return store_table(merge_edges(read_clean(spark, table_dir)), f"{table_dir}/edges")
+    return store_table(read_edges(spark, table_dir), f"{table_dir}/edges")
 
 
 def read_counts(spark: SparkSession, table_dir: str, min_user: int = 60, min_product: int = 1200) -> DataFrame:
@@ -105,15 +103,17 @@ def write_epoch(arrivals: DataFrame, epoch: int, table_dir: str, counts: bool) -
 
 
 def start_review_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, counts: bool = False, available_now: bool = True):
+                        files_per_batch: int | None = None, counts: bool = False, available_now: bool = True):
     """Start the ingestion stream; with ``available_now`` it stops when the source is drained.
 
+    A micro-batch takes files of about ``BATCH_BYTES`` together, or ``files_per_batch`` files.
+
     A streaming aggregation keyed by (user_id, product_id, rating, MD5 of
     text) keeps each key's smallest position and its text in the state store;
     in update mode each micro-batch emits only the keys it touched.
     """
-    stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(REVIEW_SCHEMA).option(*limit).parquet(source_dir)
     complete = stream.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                             & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("text").isNotNull())
     arrivals = (complete.select("user_id", "product_id", "rating", "text", "seq", F.md5("text").alias("_text_md5"),
@@ -142,7 +142,7 @@ def stage_review_source(spark: SparkSession, data_dir: str, folder: str, rows_pe
     return folder
 
 
-def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch: int, counts: bool):
+def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch: int | None, counts: bool):
     checkpoint_dir(spark)
     root = workspace_dir(spark, "streams", new_run_id())
     src = stage_review_source(spark, data_dir, f"{root}/source", rows_per_file)
@@ -151,15 +151,15 @@ def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch
     return f"{root}/tables"
 
 
-def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
+def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, files_per_batch: int | None = None):
     return read_clean(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False))
 
 
-def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000, files_per_batch: int = 1):
+def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, files_per_batch: int | None = None):
     tables = _run(spark, data_dir, rows_per_file, files_per_batch, False)
     return store_edges(spark, tables)
 
 
-def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 20_000,
-                               files_per_batch: int = 1, min_user: int = 60, min_product: int = 1200):
+def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000,
+                               files_per_batch: int | None = None, min_user: int = 60, min_product: int = 1200):
     return read_counts(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True), min_user, min_product)

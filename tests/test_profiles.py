@@ -58,10 +58,10 @@ def test_score_histogram_bins(spark):
 def test_degree_reports(spark):
     pairs = spark.createDataFrame([("A", "B"), ("A", "C"), ("A", "D"), ("B", "C"), ("C", "B")],
                                   "product_u string, product_v string")
-    s = D.degree_summary(pairs).collect()[0]
+    s = D.degree_summary(D.pair_table_degrees(pairs)).collect()[0]
     # degrees A 3, B 2, C 2, D 1
     assert (s.n, s.mean, s.p25, s.p50, s.p75) == (4, 2.0, 1.75, 2.0, 2.25)
-    assert sorted(tuple(r) for r in D.degree_histogram(pairs).collect()) == [(0, 0), (1, 1), (2, 2), (3, 1)]
+    assert sorted(tuple(r) for r in D.degree_histogram(D.pair_table_degrees(pairs)).collect()) == [(0, 0), (1, 1), (2, 2), (3, 1)]
 
 
 def test_histogram_counts_agree_with_listed_edges(spark):
