@@ -4,7 +4,9 @@ Suffix arrays decide, but no machine sorts the suffixes of a corpus. Every
 string of the wanted length is filed under an anchor inside it that depends on
 its content alone, so equal strings lie in the same small group, and each group
 gets a suffix array of its own. Stretches that are equal as a whole are settled
-by their hash; only groups with differing stretches need their text.
+by their hash; only groups with differing stretches need their text. Where very
+many differing stretches share an anchor, as around a common footer, no single
+array could hold them: there strings are dealt out and matched by their hashes.
 
 The array is built by linear grouping: suffixes with the same longest Lyndon
 prefix form a group, groups are ordered from the largest prefix down, and one
@@ -29,6 +31,8 @@ from linkwise.llm.words import mix, text_bytes
 LENGTH, GRAM = 400, 100
 # Texts hashed at once, in bytes; a longer text is taken alone.
 BATCH_BYTES = 2 << 20
+# Most text that one suffix array covers, in bytes; anchors with more are settled by the hashes of their strings.
+ARRAY_BYTES = 1 << 20
 _BYTE = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -44,7 +48,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[n]
 
 
-class Runs:
+class Hashes:
+    """Hashes of any part of a byte sequence, the same wherever the part lies."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers(1 << max(len(data), 1 << 16).bit_length())
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * up[:len(data)], out=self.sums[1:])
+
+    def hash(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (self.sums[b] - self.sums[a]) * self.down[a]
+
+    def grams(self, gram: int) -> np.ndarray:
+        first = np.arange(max(len(self.sums) - gram, 0))
+        return mix(self.hash(first, first + gram))
+
+
+class Runs(Hashes):
     """Strings of ``length`` bytes of a byte sequence, grouped by their anchor.
 
     The anchor of a string is the ``gram`` bytes in it with the smallest hash,
@@ -54,15 +74,11 @@ class Runs:
     """
 
     def __init__(self, data: np.ndarray, borders: np.ndarray, length: int, gram: int):
-        n = len(data)
-        up, self.down = _powers(1 << max(n, 1 << 16).bit_length())
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * up[:n], out=self.sums[1:])
-        first = np.arange(max(n - gram + 1, 0))
-        grams = mix(self.hash(first, first + gram))
+        super().__init__(data)
+        n, grams = len(data), self.grams(gram)
         wide = length - gram + 1
         # Smallest hash in every stretch of ``wide`` grams, from running minima to both sides of block borders.
-        key = (grams & ~np.uint64(0xFFFFFFF)) | first.astype(np.uint64)
+        key = (grams & ~np.uint64(0xFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
         pad = np.full(-(-len(key) // wide) * wide + wide, ~np.uint64(0))
         pad[:len(key)] = key
         blocks = pad.reshape(-1, wide)
@@ -79,9 +95,6 @@ class Runs:
         self.stop = start[np.append(new[1:], len(start)) - 1] if len(start) else start
         self.gram = grams[self.at]
 
-    def hash(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (self.sums[b] - self.sums[a]) * self.down[a]
-
 
 def suffix_array(s: bytes) -> list[int]:
     """Starts of all suffixes in ascending order."""
@@ -193,19 +206,79 @@ def _compare(stretches: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "gram long, stretch long, a long, b long"))
 
 
+def _strings(stretches: DataFrame, length: int, gram: int, places: range) -> DataFrame:
+    """(gram, stretch, place, start, string): hashes of the ``length``-byte strings that start ``places`` before the anchor.
+
+    The column ``place`` of ``stretches`` is added to all places.
+    """
+    more = np.array(places)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 2000):
+                part = batch.slice(i, 2000)
+                content = part.column(3).to_pylist()
+                h, borders = Hashes(np.frombuffer(b"".join(content), np.uint8)), np.cumsum([0, *map(len, content)])
+                grams, wanted = h.grams(gram), np.repeat(part.column(0).to_numpy().view(np.uint64), np.diff(borders))
+                at = np.flatnonzero(grams == wanted[:len(grams)])
+                at = at[np.unique(np.searchsorted(borders, at, "right"), return_index=True)[1]]
+                place = part.column(2).to_numpy()[:, None] + more
+                start = at[:, None] - place
+                row, col = np.nonzero((start >= borders[:-1, None]) & (start + length <= borders[1:, None]))
+                start, place = start[row, col], place[row, col]
+                string = mix(h.hash(start, start + length) + place.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(place, pa.int32()),
+                     pa.array(start - borders[row], pa.int32()), pa.array(string.view(np.int64))],
+                    names=["gram", "stretch", "place", "start", "string"])
+
+    return (stretches.select("gram", "stretch", "place", "content")
+            .mapInArrow(run, "gram long, stretch long, place int, start int, string long"))
+
+
+def _found_twice(strings: DataFrame, name: str) -> DataFrame:
+    strings = written(strings, name)
+    twice = strings.groupBy("gram", "string").count().where("count > 1").select("gram", "string")
+    return strings.join(written(twice, f"{name}-twice"), ["gram", "string"], "left_semi")
+
+
+def _match(stretches: DataFrame, length: int, gram: int) -> DataFrame:
+    """What :func:`_compare` finds, for anchors with any number of stretches: no task needs all of an anchor's text.
+
+    Shorter strings at a few places come first. Each string of full length
+    holds one of them, so only stretches that share one have all their strings
+    around it hashed.
+    """
+    step = max((length - gram) // 6, 1)
+    stretches = written(stretches.withColumn("place", F.lit(0)), "passage-common")
+    cores = _found_twice(_strings(stretches, length - step, gram, range(0, length - gram + 1, step)), "passage-cores")
+    around = stretches.drop("place").join(cores.select("gram", "stretch", "place"), ["gram", "stretch"])
+    # All strings of a stretch hold its anchor, so those found twice cover one part without a gap.
+    return (_found_twice(_strings(around, length, gram, range(step)), "passage-strings").groupBy("gram", "stretch")
+            .agg(F.min("start").cast("long").alias("a"), (F.max("start") + length).cast("long").alias("b")))
+
+
 def repeated_parts(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """(key, parts): for each text with repeats the parts [a, b), in bytes, covered by strings found elsewhere too."""
     runs = written(_find_runs(docs, length, gram), "passage-runs")
     kinds = runs.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"),
                                                 F.min(F.struct("key", "start")).alias("place"))
     kinds = written(kinds.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+                    .withColumn("group_bytes", F.sum("size").over(Window.partitionBy("gram")))
                     .where("n > 1 or kinds > 1"), "passage-stretches")
-    wanted = kinds.where("kinds > 1").select("gram", "stretch", "size", "place.*")
     texts = docs.where(F.octet_length("text") >= length).select(_text_key().alias("key"), F.encode("text", "utf-8").alias("data"))
-    content = (texts.join(wanted, "key").select("gram", "stretch", F.expr("substring(data, int(start) + 1, size)").alias("content"))
-               .dropDuplicates(["gram", "stretch"]))
+
+    def content(wanted: DataFrame) -> DataFrame:
+        return (texts.join(wanted.select("gram", "stretch", "size", "place.*"), "key")
+                .select("gram", "stretch", F.expr("substring(data, int(start) + 1, size)").alias("content"))
+                .dropDuplicates(["gram", "stretch"]))
+
+    few = F.col("group_bytes") <= ARRAY_BYTES
+    many = kinds.where("kinds > 1").where(~few)
     known = (kinds.where("n > 1").select("gram", "stretch", F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b"))
-             .unionByName(_compare(content, length)))
+             .unionByName(_compare(content(kinds.where("kinds > 1").where(few)), length)))
+    if not many.isEmpty():
+        known = known.unionByName(_match(content(many), length, gram))
     return (runs.join(known, ["gram", "stretch"])
             .groupBy("key").agg(F.collect_set(F.struct((F.col("start") + F.col("a")).alias("a"),
                                                        (F.col("start") + F.col("b")).alias("b"))).alias("parts")))

@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkwise.llm import packing, passages, similarity_join, token_store, warc
 from linkwise.llm.encoding import TextEncoder
@@ -62,15 +63,15 @@ def test_suffix_array():
         assert passages.suffix_array(s) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-def test_repeated_passages(corpus, empty):
-    rows = corpus.collect()
+def _check_repeats(docs):
+    rows = docs.collect()
     count: dict[bytes, int] = defaultdict(int)
     for r in rows:
         data = (r.text or "").encode()
         for i in range(len(data) - 399):
             count[hashlib.md5(data[i:i + 400]).digest()] += 1
     got = defaultdict(list)
-    for r in passages.remove_repeats(corpus).collect():
+    for r in passages.remove_repeats(docs).collect():
         got[r.doc_id].append((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)))
     assert sum(map(len, got.values())) == len(rows)
     for r in rows:
@@ -82,9 +83,30 @@ def test_repeated_passages(corpus, empty):
         kept = bytes(np.frombuffer(data, np.uint8)[~gone[:-1]])
         spans = int((gone[:-1] & ~np.append(False, gone[:-2])).sum()) if data else 0
         assert (len(data), int(gone.sum()), spans, kept) in got[r.doc_id]
+
+
+def test_repeated_passages(corpus, empty):
+    _check_repeats(corpus)
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_passage_shared_by_many_texts(spark, monkeypatch):
+    # A made-up footer, too short to go by itself; some texts also share up to 150 bytes before it.
+    footer, before = prose(200, 1)[:280], prose(200, 2)[:150]
+    texts = [prose(60, 10 + i) + before[150 - (0, 0, 0, 40, 110, 119, 120, 150)[i % 8]:] + footer + prose(60, 9000 + i)
+             for i in range(2500)]
+    sizes, compare = [], passages._compare
+
+    def measured(stretches, length):
+        by_anchor = stretches.groupBy("gram").agg(F.sum(F.length("content")).alias("n"))
+        sizes.append(by_anchor.agg(F.max("n")).first()[0] or 0)
+        return compare(stretches, length)
+
+    monkeypatch.setattr(passages, "_compare", measured)
+    _check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert max(sizes) <= 1 << 20
+
+
 def test_pair_compression_round_trip():
     rng = np.random.default_rng(1)
     ids = np.tile(rng.integers(0, 50, 400), 20).astype(np.uint32)
