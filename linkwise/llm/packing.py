@@ -1,7 +1,8 @@
 """Documents packed into fixed-length training sequences next to their lexical neighbours.
 
-Each task keeps a shard of documents with a BM25 inverted index over their
-token ids. The part of a document that doesn't fill whole sequences opens a
+Documents are first put in an order in which those with rare ids in common follow
+each other, wherever in the corpus they stood. Each task then keeps a shard of
+that order with a BM25 inverted index over the token ids. The part of a document that doesn't fill whole sequences opens a
 sequence as its seed; the unused documents that score best against the seed
 fill it up, and the last of them is cut where the sequence ends and seeds the
 next one. Only the last sequence of a task can stay short. Document
@@ -26,6 +27,8 @@ WINDOW = 2048
 SHARD_DOCS = 1024
 SHARD_IDS = 1 << 22
 K1, B = 1.2, 0.75
+# Ids that place a document in the lexical order; later ones part the documents that agree in those before.
+ORDER_IDS = 4
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -71,6 +74,35 @@ def token_frequencies(encoded: DataFrame, vocab_size: int) -> tuple[np.ndarray,
     return n[:-2], int(n[-2]), float(n[-1] / max(n[-2], 1))
 
 
+def lexical_order(encoded: DataFrame, n_with: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """The encoded documents, dealt out and sorted so that those with rare ids in common follow each other.
+
+    A document's place is given by weighted min-hashes: each picks one of its
+    ids, and two documents get the same pick as often as the ids they share
+    make up their joint weight, with the square of the idf as the weight. An id that no other document holds is never
+    picked over one that is shared. A running number lets even a crowd of equal
+    documents spread over several tasks.
+    """
+    draws = np.random.default_rng(5).exponential(size=(ORDER_IDS, len(idf)))
+    rank = np.full(draws.shape, np.inf, np.float32)
+    np.divide(draws, idf.astype(float) ** 2, out=rank, where=(idf > 0) & (n_with > 1), casting="same_kind")
+    shared = encoded.sparkSession.sparkContext.broadcast(rank)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank, n = shared.value, 0
+        for batch in batches:
+            keys = []
+            for data in batch.column(1):
+                ids = np.frombuffer(data.as_buffer(), "<u4")
+                keys.append(ids[[row[ids].argmin() for row in rank]].astype(">u4").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary()), pa.array(range(n, n + len(batch)), pa.int64())],
+                                             names=["doc_id", "ids", "place", "number"])
+            n += len(batch)
+
+    return (encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, place binary, number long")
+            .repartitionByRange("place", "number").sortWithinPartitions("place", "number").select("doc_id", "ids"))
+
+
 class Shard:
     """BM25 index of a few documents. An id found in over half of the corpus carries no weight."""
 
@@ -167,4 +199,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
     size = max(TextEncoder(tokenizer_file).vocab_size, end_id + 1)
     n_with, n_docs, mean_length = token_frequencies(encoded, size)
     idf = np.maximum(np.log((n_docs - n_with + 0.5) / (n_with + 0.5)), 0).astype(np.float32)
-    return pack(encoded, idf, mean_length, window)
+    return pack(lexical_order(encoded, n_with, idf), idf, mean_length, window)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -158,6 +159,21 @@ def test_packing(corpus, empty, tokenizer_dir):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_packing_joins_related_texts_from_far_apart(spark, tokenizer_dir):
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    with open(file, encoding="utf-8") as f:
+        words = sorted(w[1:] for w in json.load(f)["model"]["vocab"] if re.fullmatch("Ġ[a-z]{4,}", w))
+    rng, n = random.Random(1), 1500
+    subjects = [rng.sample(words, 40) for _ in range(n)]
+    # Texts i and i + n are about the same subject.
+    texts = [" ".join(rng.choices(subjects[i % n], k=80) + rng.choices(words[:200], k=40)) for i in range(2 * n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    held = defaultdict(set)
+    for r in packing.pack_documents(docs, file, window=256).collect():
+        held[r.doc_id].add(r.sequence_id)
+    assert sum(bool(held[i] & held[i + n]) for i in range(n)) > n / 4
+
+
 def test_warc_round_trip(spark):
     border = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     bodies = ["<p>a</p>", "<p>a</p>", None, "", border * 3, "é\r\n\r\n" * 40, prose(3000, 1), "x\r\n\r\nWA", "<p>a</p>"]
