@@ -2,7 +2,9 @@
 
 A text is a worklist of layers. Every layer is scanned for secrets, then
 unwrapped: percent escapes and character escapes of the whole layer, and each
-base64 run in it, which may hold compressed data. What comes out is a new
+base64 run in it, which may go on over line breaks and hold compressed data.
+Encoded data can begin anywhere in a run, such as after a slash of a path, so a
+run is decoded at all four alignments and searched for text and streams. What comes out is a new
 layer, until nothing new appears; a layer seen before is not opened again, so
 data that decodes to itself ends too. Every character of a layer knows the
 range of the original text it came from, and so do the secrets found there.
@@ -32,8 +34,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{2,7};|&#[xX][0-9A-Fa-f]{2,6};|&(?:quot|apos|amp|lt|gt);")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_PLAIN = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f]*\Z")
+_BREAK = r"(?:[\x20\t]*+[\r\n][\x20\t\r\n]*+)"
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-]|{_BREAK}){{16}})"
+                     rf"[A-Za-z0-9+/_-]++(?:{_BREAK}[A-Za-z0-9+/_-]++)*+")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
+# UTF-8 without control characters, long enough for the shortest secret.
+_PLAIN = re.compile(rb"(?:[\t-\r\x20-\x7e]|\xc2[\xa0-\xbf]|[\xc3-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]"
+                    rb"|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xf0[\x90-\xbf][\x80-\xbf]{2}"
+                    rb"|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}+")
+_STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|\x78[\x01\x5e\x9c\xda]")
 # Most characters that compressed data in one text may expand to; data beyond it stays closed and is counted.
 MAX_INFLATED = 64 << 20
 
@@ -75,42 +84,36 @@ class _Layer:
         return _Layer("".join([*texts, self.text[at:]]), np.concatenate([*s, starts[at:]]),
                       np.concatenate([*e, ends[at:]]))
 
-    def below(self, start: int, end: int, text: str, packed: bool) -> _Layer:
-        """Text decoded from the base64 run [start, end) as a layer of its own."""
-        a, b = self.origin(start, end)
-        n = len(text)
-        if packed or self.starts is not None or not text.isascii():
-            return _Layer(text, np.full(n, a, np.int32), np.full(n, b, np.int32))
-        bits = 8 * np.arange(n, dtype=np.int64)
-        return _Layer(text, (a + bits // 6).astype(np.int32), np.minimum(a + (bits + 13) // 6, b).astype(np.int32))
+    def below(self, at: np.ndarray, first: np.ndarray, last: np.ndarray, text: str) -> _Layer:
+        """Text decoded from the base64 characters ``at``; its characters came from bytes ``first`` to ``last``."""
+        a, b = at[8 * first // 6], at[np.minimum((8 * last + 7) // 6, len(at) - 1)]
+        if self.starts is None:
+            return _Layer(text, a.astype(np.int32), (b + 1).astype(np.int32))
+        return _Layer(text, self.starts[a], self.ends[b])
 
 
-def _inflate(data: bytes, room: int) -> bytes | None:
-    """Content of a gzip, zlib, bzip2 or xz stream; None if it is none, MemoryError beyond ``room`` bytes."""
-    if data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
+def _inflate(data: memoryview, room: int) -> tuple[bytes, int] | None:
+    """Content and size of the gzip, zlib, bzip2 or xz stream at the start; None if it is none, MemoryError beyond ``room`` bytes."""
+    if data[:2] == b"\x1f\x8b" or data[0] == 0x78:
         opened = zlib.decompressobj(47)
     elif data[:3] == b"BZh":
         opened = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opened = lzma.LZMADecompressor()
     else:
-        return None
+        opened = lzma.LZMADecompressor()
     try:
         out = opened.decompress(data, room + 1)
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         return None
     if len(out) > room:
         raise MemoryError
-    return out
+    return out, len(data) - len(opened.unused_data)
 
 
-def _as_text(data: bytes) -> str | None:
-    """Bytes as text if they are UTF-8 without control characters."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and _PLAIN.match(text) else None
+def _texts(data: bytes) -> Iterator[tuple[str, int, np.ndarray]]:
+    """Stretches of text in the data, with their start and the first byte of each character and of the end."""
+    for m in _PLAIN.finditer(data):
+        lead = np.flatnonzero((np.frombuffer(m[0], np.uint8) & 0xC0) != 0x80)
+        yield m[0].decode("utf-8"), m.start(), np.append(lead, len(m[0]))
 
 
 def _unwrap(layer: _Layer, room: int) -> tuple[list[_Layer], int, int]:
@@ -125,21 +128,26 @@ def _unwrap(layer: _Layer, room: int) -> tuple[list[_Layer], int, int]:
                  for m in _ESCAPE.finditer(text)]
         out += [layer.replaced(parts)] if parts else []
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=")
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        try:
-            data = binascii.a2b_base64(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-            inner = _inflate(data, room - used)
-        except binascii.Error:
-            continue
-        except MemoryError:
-            closed += 1
-            continue
-        used += len(inner or b"")
-        new = _as_text(data if inner is None else inner)
-        if new:
-            out.append(layer.below(m.start(), m.start() + len(run), new, inner is not None))
+        chars = np.frombuffer(m[0].encode("ascii"), np.uint8)
+        where = np.flatnonzero(chars > 32)
+        run = chars[where].tobytes().translate(_STANDARD)
+        for k in range(4):
+            part = run[k:len(run) - ((len(run) - k) % 4 == 1)]
+            data, at = binascii.a2b_base64(part + b"=" * (-len(part) % 4)), where[k:] + m.start()
+            out += [layer.below(at, start + lead[:-1], start + lead[1:] - 1, new) for new, start, lead in _texts(data)]
+            end = 0
+            while stream := _STREAM.search(data, end):
+                start, end = stream.start(), stream.start() + 1
+                try:
+                    inner = _inflate(memoryview(data)[start:], room - used)
+                except MemoryError:
+                    closed += 1
+                    continue
+                if inner:
+                    end, used = start + max(inner[1], 1), used + len(inner[0])
+                    for new, _, _ in _texts(inner[0]):
+                        whole = np.zeros(len(new), np.int64)
+                        out.append(layer.below(at, whole + start, whole + end - 1, new))
     return out, used, closed
 
 

@@ -6,6 +6,7 @@ import base64
 import gzip
 import re
 import urllib.parse
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,21 @@ def test_secrets_below_encodings(wrap):
     assert bool(base) == (hidden == "password=hunter2222")
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("put", [
+    lambda b: base64.encodebytes(b).decode(), lambda b: base64.encodebytes(b).decode().replace("\n", "\r\n  "),
+    *(lambda b, p=p: p + base64.urlsafe_b64encode(b).decode() for p in ("files/", "a/b-", "x_", "key", "https://h/download/v1/"))])
+def test_secrets_in_wrapped_and_attached_base64(pack, put):
+    # The credentials are made up.
+    plain = f"{prose(60, 1)} password=hunter2222 {prose(60, 2)} token=abcdef9999 {prose(9, 3)}"
+    text = f"before {put(pack(plain.encode()))}\nafter it"
+    spans = secrets.scan_text(text)[1]
+    assert {k for k, _, _ in spans} == {"assign"} and all(7 <= a < b <= len(text) - 9 for _, a, b in spans)
+    assert len(spans) == (2 if pack is bytes else 1)
+    if pack is bytes:
+        assert all(b - a < 40 for _, a, b in spans)
+
+
 def test_secret_rules():
     assert [k for k, _, _ in secrets.find_secrets("secret=token: abcdefgh")] == []
     assert secrets.find_secrets("AKIA" + "A" * 16) == [("access", 0, 20)]
