@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.llm import decontaminate, packing, secrets, similarity_join, toxicity
@@ -27,25 +27,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.score_toxicity(docs, net).where(F.col("score") < toxicity.REJECT).select(docs.columns)
 
 
+def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number for each row in ``row_key``; identifiers may be missing or repeat."""
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document per group of texts whose five-word shingles agree to 80 % or more: the smallest ``doc_id``.
 
-    Documents without words or without an identifier stay; of rows that repeat the kept identifier one stays.
+    Documents without words stay.
     """
-    groups = similarity_join.similar_documents(docs)
-    gone = groups.where("n_shingles > 0 and component_id < doc_id").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    again = left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
-    once = (left.join(again, "doc_id", "left_semi").withColumn("_n", first).where("_n = 1").select(docs.columns))
-    return left.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    rows = _with_row_key(docs, "rows-to-compare")
+    groups = written(similarity_join.similar_documents(rows, id_col="row_key").where("n_shingles > 0")
+                     .select(F.col("doc_id").alias("row_key"), "component_id"), "similar-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first)
+            .select("first.row_key"))
+    gone = groups.join(kept, "row_key", "left_anti").select("row_key")
+    return rows.join(gone, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    found = decontaminate.find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaks = written(found.select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_key(docs, "rows-to-search")
+    found = decontaminate.find_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row_key")
+    leaks = written(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking-documents")
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
