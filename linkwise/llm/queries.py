@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import decontaminate, packing, passages, quality, secrets, similarity_join, token_counts, token_store, toxicity, warc
+from linkwise.llm import (
+    decontaminate, filter_audit, importance, packing, passages, personal_data, quality, secrets, similarity_join, token_counts,
+    token_store, toxicity, warc)
 from linkwise.llm.encoding import TextEncoder
 from linkwise.llm.store import fresh_dir
 
@@ -83,3 +85,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur more than once."""
     return passages.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at every step of all their orders, by language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document and the words that reveal it."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark texts."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -34,11 +34,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[borders[0]:borders[-1]], borders - borders[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Runs of bytes other than ASCII white space."""
+def split_words(texts: pa.Array, between: np.ndarray = _WHITE) -> Words:
+    """Runs of bytes other than those that ``between`` marks; by default ASCII white space."""
     data, borders = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_WHITE[data]
+    inside[1:-1] = ~between[data]
     begin = inside[1:] & ~inside[:-1]
     end = inside[:-1] & ~inside[1:]
     # Texts follow each other without a gap: a word can't reach over a border.
