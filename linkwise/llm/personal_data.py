@@ -110,9 +110,8 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_bits: float = 1.0
     pairs = written(near.join(often, "entity", "left_semi").select("entity", "row", "place", words("around"))
                     .groupBy("entity", "term").agg(F.countDistinct("place").alias("places"), F.countDistinct("row").alias("together"))
                     .where(F.col("places") >= min_places), "words-near-entities")
-    # Word counts are added up within tasks first; a small list of wanted words moves below the count by itself.
-    spread = (texts.select(words("text")).groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
-              .join(pairs.select("term").distinct(), "term", "left_semi"))
+    # Tasks add up their own word counts, so what is shuffled and joined is a vocabulary and not the words of all texts.
+    spread = texts.select(words("text")).groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
     bits = F.log2(F.col("n_docs") / F.col("together"))
     return pairs.join(spread, "term").select("entity", "term", bits.alias("bits")).where(F.col("bits") <= max_bits)
 
