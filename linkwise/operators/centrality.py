@@ -12,7 +12,7 @@ import functools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwise.operators.indexing import with_dense_index
@@ -382,3 +382,34 @@ def closeness_centrality(g: GraphIndex, words_per_batch: int = 16, checkpoint_ev
            .select("vid", F.when(F.coalesce("S", F.lit(0)) > 0,
                                  (F.col("r") / F.col("S")) * (F.col("r") * F.lit(scale))).otherwise(0.0).alias("closeness")))
     return _labelled(g, out, "closeness")
+
+
+# --------------------------------------------------------------------- cores
+
+@_iterative
+def core_numbers(g: GraphIndex, rounds_per_check: int = 4) -> DataFrame:
+    """(type, id, degree, core): the largest k for which a vertex lies in a subgraph of minimum degree k.
+
+    Core numbers are the fixed point of a local rule: starting from its degree,
+    a vertex takes the h-index of its neighbours' values, the largest h such
+    that at least h neighbours have h or more. Values only fall, so their sum
+    tells when they have settled. Neighbours are counted per value before they
+    meet, and a graph has few different degrees (at most about twice the root of its
+    edge count), so a hub's neighbours are never gathered. Isolated vertices have core 0.
+    """
+    degree = g.adj.groupBy(F.col("dst").alias("vid")).agg(F.count(F.lit(1)).alias("degree"))
+    degree = g.vmap.select("vid").join(degree, "vid", "left").select("vid", F.coalesce("degree", F.lit(0)).alias("degree"))
+    state = StateKeeper(degree.withColumnRenamed("degree", "core"))
+    total = None
+    at_least = Window.partitionBy("vid").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        cur = state.current
+        for _ in range(rounds_per_check):
+            values = _send(g, cur).groupBy(F.col("dst").alias("vid"), "core").agg(F.count(F.lit(1)).alias("n"))
+            cur = (values.withColumn("n", F.sum("n").over(at_least)).groupBy("vid")
+                   .agg(F.max(F.least("n", "core")).alias("core")))
+        nxt = state.advance(cur.checkpoint(eager=True), written=True)
+        before, total = total, nxt.agg(F.sum("core")).first()[0]
+        state.release_previous()
+        if total == before:
+            return _labelled(g, degree.join(nxt, "vid", "left"), "degree", F.coalesce("core", F.lit(0)).alias("core"))

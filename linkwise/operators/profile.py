@@ -141,3 +141,18 @@ def degree_histogram(deg: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "degree bigint, products bigint")
     return spark.range(0, mx + 1).select(F.col("id").alias("degree")).join(counts, "degree", "left").select(
         F.col("degree").cast("long"), F.coalesce("products", F.lit(0)).cast("long").alias("products"))
+
+
+def rating_profile(df: DataFrame, cols) -> DataFrame:
+    """(score, rating, box statistics, r): how each column is spread per rating, and its correlation with it.
+
+    ``r`` is Pearson's over all rows, null where the column or the rating never changes.
+    """
+    def r(c: str):
+        varies = (F.min(c) < F.max(c)) & (F.min("rating") < F.max("rating"))
+        x = F.col(c).cast("double")
+        pearson = F.try_divide(F.covar_pop(x, "rating"), F.stddev_pop(x) * F.stddev_pop("rating"))
+        return F.struct(F.lit(c).alias("score"), F.when(varies, pearson).alias("r"))
+    related = df.agg(F.array(*[r(c) for c in cols]).alias("all")).select(F.explode("all").alias("x")).select("x.*")
+    return (box_stats(df, cols).withColumnRenamed("column", "score").join(F.broadcast(related), "score")
+            .select("score", "rating", "n", "q1", "median", "q3", "lo", "hi", "n_outliers", "r"))
