@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents below the score at which texts count as toxic; the network learns from the ``labels`` table."""
     net = toxicity.fit(spark.read.parquet(f"{data_dir}/documents.parquet"),
                        spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, net).where(F.col("score") < toxicity.REJECT).select(docs.columns)
+    own = _free_name(docs)
+    kept = toxicity.score_toxicity(docs.withColumnRenamed("score", own), net).where(F.col("score") < toxicity.REJECT)
+    return kept.drop("score").withColumnRenamed(own, "score").select(docs.columns)
 
 
-def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a number for each row in ``row_key``; identifiers may be missing or repeat."""
-    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), name)
+def _free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have: longer than any of its own."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the name of that column; identifiers may be missing or repeat.
+
+    The number is the row's place in its file, so it stays the same whenever
+    the texts are read again. Only what isn't a file yet is written first.
+    """
+    key = _free_name(docs)
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = written(docs, "rows")
+    rows = docs.select("*", F.col("_metadata.row_index").alias(key), F.col("_metadata.file_path").alias(key + "f"))
+    files = [r[0] for r in rows.select(key + "f").distinct().collect()]
+    numbers = docs.sparkSession.createDataFrame([(i << 40, f) for i, f in enumerate(sorted(files))], f"{key}n long, {key}f string")
+    numbered = rows.join(F.broadcast(numbers), key + "f")
+    return numbered.select(*docs.columns, (F.col(key) + F.col(key + "n")).alias(key)), key
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,22 +58,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents without words stay.
     """
-    rows = _with_row_key(docs, "rows-to-compare")
-    groups = written(similarity_join.similar_documents(rows, id_col="row_key").where("n_shingles > 0")
-                     .select(F.col("doc_id").alias("row_key"), "component_id"), "similar-rows")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
-    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first)
-            .select("first.row_key"))
-    gone = groups.join(kept, "row_key", "left_anti").select("row_key")
-    return rows.join(gone, "row_key", "left_anti").select(docs.columns)
+    rows, key = _with_row_key(docs)
+    groups = written(similarity_join.similar_documents(rows, id_col=key).where("n_shingles > 0")
+                     .select(F.col("doc_id").alias(key), "component_id"), "similar-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(first).select(F.col(f"first.{key}"))
+    gone = groups.join(kept, key, "left_anti").select(key)
+    return rows.join(gone, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    rows = _with_row_key(docs, "rows-to-search")
-    found = decontaminate.find_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row_key")
-    leaks = written(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking-documents")
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    rows, key = _with_row_key(docs)
+    found = decontaminate.find_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=key)
+    leaks = written(found.select(F.col("doc_id").alias(key)).distinct(), "leaking-documents")
+    return rows.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

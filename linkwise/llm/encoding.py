@@ -38,9 +38,23 @@ class TextEncoder:
         self.vocab_size = max(*ranks.values(), *special.values()) + 1
         self._model = tiktoken.Encoding("ids", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._special = list(special)
+        self._file, self._library = tokenizer_file, None
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self._special):
-            return np.array(self._model.encode(text, allowed_special="all"), "<u4")
-        return self._model.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        try:
+            if any(s in text for s in self._special):
+                return np.array(self._model.encode(text, allowed_special="all"), "<u4")
+            return self._model.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        except ValueError:  # a run of about a million blanks is more than its pattern search can take
+            return np.array(self._whole().encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _whole(self):
+        """The slower library that the model file is made for."""
+        if self._library is None:
+            import tokenizers
+
+            self._library = tokenizers.Tokenizer.from_file(self._file)
+            self._library.no_truncation()
+            self._library.no_padding()
+        return self._library

@@ -32,8 +32,10 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
                      re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{2,7};|&#[xX][0-9A-Fa-f]{2,6};|&(?:quot|apos|amp|lt|gt);")
+# An escape character that was itself escaped many times over (%252525, &amp;amp;amp;) is undone in one step.
+_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_ESCAPE = re.compile(r"(\\(?:u005[cC]|x5[cC])+|&(?:amp;|#38;|#[xX]26;)+)|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{2,7};|&#[xX][0-9A-Fa-f]{2,6};|&(?:quot|apos|amp|lt|gt);")
 _BREAK = r"(?:[\x20\t]*+[\r\n][\x20\t\r\n]*+)"
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?=(?:[A-Za-z0-9+/_-]|{_BREAK}){{16}})"
                      rf"[A-Za-z0-9+/_-]++(?:{_BREAK}[A-Za-z0-9+/_-]++)*+")
@@ -120,11 +122,11 @@ def _unwrap(layer: _Layer, room: int) -> tuple[list[_Layer], int, int]:
     """Layers directly below this one, characters inflated, and streams left closed for lack of room."""
     text, out, used, closed = layer.text, [], 0, 0
     if "%" in text:
-        parts = [(m.start(), m.end(), bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"), False)
+        parts = [(m.start(), m.end(), bytes.fromhex("".join(_BYTE.findall(m[0]))).decode("utf-8", "replace"), False)
                  for m in _PERCENT.finditer(text)]
         out += [layer.replaced(parts)] if parts else []
     if "\\" in text or "&" in text:
-        parts = [(m.start(), m.end(), html.unescape(m[0]) if m[0][0] == "&" else chr(int(m[0][2:], 16)), False)
+        parts = [(m.start(), m.end(), m[0][0] if m[1] else html.unescape(m[0]) if m[0][0] == "&" else chr(int(m[0][2:], 16)), False)
                  for m in _ESCAPE.finditer(text)]
         out += [layer.replaced(parts)] if parts else []
     for m in _BASE64.finditer(text):

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -263,12 +264,14 @@ def fit(docs: DataFrame, labels: DataFrame, each: int = TRAIN_EACH) -> Network |
 
 def score_toxicity(docs: DataFrame, net: Network | None) -> DataFrame:
     """``docs`` with a column ``score`` added (replacing one of that name). Null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    # Packed along with its class, so that executors can open it without this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(net))
     base = docs.drop("score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = cloudpickle.loads(shared.value)
         for batch in batches:
-            score = score_texts(shared.value, batch.column("text"))
+            score = score_texts(net, batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
 
     return base.mapInArrow(run, StructType([*base.schema.fields, StructField("score", DoubleType())]))
