@@ -273,10 +273,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     sets = written(_describe(docs, n), "shingle-sets")
     chosen = written(sets.where("set_id is not null").groupBy("set_id")
                      .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
-    marks = _marks(docs.join(chosen.select("doc_id", "set_id"), "doc_id"), n, percent)
+    # Both joins with the texts are merged at any size: a small side that is broadcast would outgrow that later.
+    marks = _marks(docs.join(chosen.select("doc_id", "set_id").hint("merge"), "doc_id"), n, percent)
     blocks = written(components(_candidate_links(marks)), "shingle-blocks")
     places = written(_place(blocks, chosen, percent), "shingle-places")
-    found = components(_link_blocks(docs.join(places, "doc_id"), n, percent))
+    found = components(_link_blocks(docs.join(places.hint("merge"), "doc_id"), n, percent))
     key = F.coalesce("root", "set_id")
     rows = sets.select("doc_id", "n_shingles", "set_id").join(found, F.col("set_id") == F.col("node"), "left")
     rows = rows.select("doc_id", "n_shingles", key.alias("component"))

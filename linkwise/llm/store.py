@@ -16,8 +16,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     Later steps start from the files, so a lost executor costs them nothing
-    that came before, and the planner knows the table's size.
+    that came before, and the planner knows the table's size. Work tables hold
+    mostly text and hashes, which zstd packs more tightly than the default.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
