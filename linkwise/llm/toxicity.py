@@ -33,7 +33,7 @@ REJECT = 0.7
 
 def word_inputs(w: Words) -> np.ndarray:
     """(words, 3): table places of the word, its first three bytes and its last three."""
-    out = np.empty((len(w.starts), 3), np.int64)
+    out = np.empty((len(w.starts), 3), np.int32)
     out[:, 0] = hash_words(w) >> np.uint64(64 - WORD_BITS)
     for col, place in ((1, lambda k: w.starts + k), (2, lambda k: w.ends - 1 - k)):
         code = np.zeros(len(w.starts), np.uint64)
@@ -141,9 +141,9 @@ class Network:
 
 def _leanings(inputs: np.ndarray, first: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
     """Log odds of each table place to occur in a toxic text rather than a clean one, little for rare ones."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    seen = np.unique(text[:, None] * size + inputs)
-    hits = [np.bincount(seen[toxic[seen // size] == k] % size, minlength=size) for k in (0, 1)]
+    hits = np.zeros((2, size), np.int64)
+    for i in range(len(toxic)):
+        hits[toxic[i], np.unique(inputs[first[i]:first[i + 1]])] += 1
     share = toxic.mean()
     odds = (hits[1] + PRIOR * share) / (hits[0] + PRIOR * (1 - share))
     return np.clip(np.log(odds * (1 - share) / share), -3, 5)
