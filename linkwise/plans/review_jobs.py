@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwise.functions.sentiment import SENTIMENT_COLS
-from linkwise.operators import centrality, coreviews, fates, link_search, profile, ratings, supervised, timeline
+from linkwise.operators import (
+    centrality, coordination, coreviews, factors, fates, link_search, profile, ratings, supervised, timeline)
 from linkwise.plans import jobs
 from linkwise.plans.pipeline import DEFAULT_MIN_PRODUCT, DEFAULT_MIN_USER, table_path
 from linkwise.session import checkpoint_dir, workspace_dir
@@ -116,3 +117,20 @@ def sentiment_profile(spark, data_dir, min_user: int = DEFAULT_MIN_USER, min_pro
     """Box statistics of every sentiment score per star rating, with the score's correlation with the rating."""
     rows = jobs.pipeline(spark, data_dir, min_user, min_product, with_sentiment=True).enriched
     return profile.rating_profile(rows, SENTIMENT_COLS)
+
+
+def coordinated_reviewers(spark, data_dir, hours: int = 168, min_products: int = 2, min_percent: int = 10):
+    """Groups of accounts that keep reviewing the same products within ``hours`` of each other."""
+    checkpoint_dir(spark)
+    return coordination.coordinated_reviewers(jobs.pipeline(spark, data_dir).reviews, hours, min_products, min_percent)
+
+
+def learned_link_vectors(spark, data_dir, length: int = 10, k: int = 10):
+    """A vector for every user and product; each user's ``k`` best unseen products are stored beside them."""
+    pairs = _pairs(spark, data_dir)
+    if pairs.isEmpty():
+        return spark.createDataFrame([], "type string, id string, vector array<double>")
+    model, users, products = factors.fit_vectors(pairs, length)
+    key = jobs.source_key(data_dir)
+    jobs.stored(factors.suggest(model, users, products, pairs, k), key, "recommendations", "learned_vectors")
+    return jobs.stored(factors.vectors(model, users, products), key, "models", "link_vectors")
