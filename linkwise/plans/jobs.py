@@ -151,7 +151,7 @@ def build_review_subsample(spark, data_dir, min_user: int = DEFAULT_MIN_USER, mi
 
 
 def _store_graph(p: ReviewPipeline, name: str) -> dict:
-    t = S.save_graph(workspace_dir(p.spark, name), vertices=p.vertices, edges=p.edges,
+    t = S.save_graph(workspace_dir(p.spark, source_key(p.data_dir), name), vertices=p.vertices, edges=p.edges,
                      user_projection=p.user_projection, product_projection=p.product_projection)
     return {"vertices": t["vertices"], "edges": t["edges"], "users": t["user_projection"],
             "products": t["product_projection"]}
@@ -240,6 +240,7 @@ def graph_measures(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def training_graph_measures(spark, data_dir, fraction: float = 0.10, min_degree: int = 2, seed: int = 42):
+    """Degree, PageRank, closeness and eigenvector centrality of every vertex without the hidden links."""
     p = pipeline(spark, data_dir)
     hidden = H.holdout_edges(p.edges, fraction, min_degree, seed)
     return graph_measures(p.vertices, H.training_graph(p.edges, hidden))
@@ -680,6 +681,7 @@ def predict_links(spark, data_dir):
 def supervised_recommendations(spark, data_dir, fraction: float = 0.10, min_degree: int = 5, per_positive: int = 2,
                                extra: int = 100, train_fraction: float = 1.0, k: int = 10, seed: int = 42,
                                tag: str | None = None):
+    """Store each evaluated user's ``k`` test candidates with the highest link probability."""
     run = _supervised(spark, data_dir, fraction=fraction, min_degree=min_degree, per_positive=per_positive,
                       extra=extra, train_fraction=train_fraction, seed=seed)
     return stored(R.top_k(run.scores(), k), source_key(data_dir), "runs", tag or "supervised", "recommendations_topk")
@@ -756,16 +758,20 @@ def experiment_grid(spark, data_dir):
     A row that cannot run (an unknown method, metric or aggregation, or a
     split that leaves nothing to evaluate) is an error for that row alone: it
     is reported in the log and contributes no metrics. With no row left the
-    result is an empty table.
+    result is an empty table. What became of every row is stored in the table
+    ``runs/experiment_status`` (tag, status), the status being ``done`` or the error.
     """
-    out = None
+    out, status = None, []
     for row in _experiments(spark, data_dir):
         try:
             m = run_experiment(spark, data_dir, row)
         except ValueError as exc:
             _log.warning("experiment %s not run: %s", row.tag, exc)
+            status.append((row.tag, str(exc)))
             continue
+        status.append((row.tag, "done"))
         out = m if out is None else out.unionByName(m)
+    stored(spark.createDataFrame(status, "tag string, status string"), source_key(data_dir), "runs", "experiment_status")
     if out is None:
         return spark.createDataFrame([], "tag string, metric string, value double")
     return out

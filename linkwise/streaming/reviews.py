@@ -152,14 +152,17 @@ def _run(spark: SparkSession, data_dir: str, rows_per_file: int, files_per_batch
 
 
 def review_stream_ingest_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, files_per_batch: int | None = None):
+    """Stream the reviews into the clean table: each distinct complete review with its first position."""
     return read_clean(spark, _run(spark, data_dir, rows_per_file, files_per_batch, False))
 
 
 def edge_upsert_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, files_per_batch: int | None = None):
+    """Stream the reviews into the edge table: per pair its last review and the number of distinct ones."""
     tables = _run(spark, data_dir, rows_per_file, files_per_batch, False)
     return store_edges(spark, tables)
 
 
 def activity_counts_stream_job(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000,
                                files_per_batch: int | None = None, min_user: int = 60, min_product: int = 1200):
+    """Stream the reviews into running counts per user and product, with those that reach the thresholds."""
     return read_counts(spark, _run(spark, data_dir, rows_per_file, files_per_batch, True), min_user, min_product)
