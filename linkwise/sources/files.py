@@ -26,12 +26,12 @@ from linkwise.sources.schemas import (
 MAX_BROADCAST_FILES = 200_000
 
 
-def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
-    """Read Parquet or JSON Lines input with a declared schema (never inferred)."""
+def read_raw(spark: SparkSession, path: str | list[str], schema: T.StructType, fmt: str | None = None) -> DataFrame:
+    """Read Parquet or JSON Lines input, a path or a list of files, with a declared schema (never inferred)."""
     fmt = fmt or _guess_format(path)
     reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return reader.parquet(*([path] if isinstance(path, str) else path))
     if fmt == "json":
         return reader.json(path, mode="PERMISSIVE")
     raise ValueError(f"unsupported input format {fmt!r}")
@@ -60,7 +60,7 @@ def with_stored_position(df: DataFrame, fmt: str = "parquet", name: str = "seq")
     return out.drop("_file", "_split", "_local", "_first", "_offset")
 
 
-def read_reviews(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Typed review rows: user_id, product_id, rating, text, event_time, seq.
 
     A NaN rating becomes null; ids and text are carried unchanged.
