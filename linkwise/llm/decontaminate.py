@@ -1,12 +1,12 @@
 """Benchmark items found in documents, also with a few characters changed.
 
-Every run of three words that a document shares with an item proposes the
-window of the item's size around it. Windows and items are embedded by a common
-random walk (CGK): it copies characters and moves on or stays by a random bit
-per step and character, so strings a few edits apart fall into step again and
-their embeddings agree in most places. Repeated sampling of a few places keeps
-the windows that agree with their item in at least one sample, and an exact
-edit distance decides.
+A window of the item's size begins at every word of a text. Windows and items
+are embedded by a common random walk (CGK): it copies words and moves on or
+stays by a random bit per step and word, so strings a few edits apart fall into
+step again and their embeddings agree in many places. Hashes of repeated
+samples of a few places find the windows that agree with an item in at least
+one sample. Those whose embeddings agree in enough places altogether are
+compared with the item by exact edit distance.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwise.llm.words import hash_words, mix, split_words, text_bytes
+from linkwise.llm.words import Words, hash_words, mix, text_bytes
 
-SEED_WORDS = 3
-# Samples of the embedding and places in each. Strings that agree in six of ten places pass with 99 %.
-SAMPLES, PLACES = 32, 3
-STRETCH = 3
+# Samples of the embedding and places in each.
+SAMPLES, PLACES = 96, 3
+# Places in which an item and a window must agree to be compared.
+AGREE = 8
+# Words of the longest walk, and steps per word: a walk moves on in every other step.
+WALK_WORDS, PACE = 32, 1.7
+# Items with fewer words are found where their words stand unchanged.
+SHORT = 8
+# Windows that are embedded at once.
+CHUNK = 1 << 14
 # Bytes of benchmark text that a task searches for at once.
 BLOCK_BYTES = 16 << 20
 
@@ -41,76 +47,133 @@ def _folded(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, text, word) of every run of seed words within a text; shorter texts are one run."""
-    n = np.diff(first)
-    runs = np.where(n > 0, np.maximum(n - SEED_WORDS + 1, 1), 0)
-    text = np.repeat(np.arange(len(n)), runs)
-    at = first[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
-    seed = hashes[at]
-    for k in range(1, SEED_WORDS):
-        more = at + k < first[1:][text]
-        seed = np.where(more, mix(seed) + hashes[np.where(more, at + k, at)], seed)
-    return seed, text, at
+def split_units(data: np.ndarray, borders: np.ndarray) -> Words:
+    """Words between white space; characters of three or more bytes stand alone, as many scripts use no blanks."""
+    inside = np.append(data != 32, False)
+    cut = np.zeros(len(data) + 1, bool)
+    lead = np.flatnonzero(data >= 0xE0)
+    cut[lead] = cut[np.minimum(lead + 3 + (data[lead] >= 0xF0), len(data))] = cut[borders] = True
+    before = np.append(False, inside[:-1])
+    starts = np.flatnonzero(inside & (~before | cut))
+    ends = np.flatnonzero(before & (~inside | cut))
+    return Words(data, starts, ends, np.searchsorted(starts, borders))
 
 
 class Items:
     """Searchable benchmark items."""
 
     def __init__(self, ids: list, texts: list[str], edit_percent: int):
-        texts = pa.array(texts, pa.large_string())
-        w = split_words(pa.array([t.as_py().lower() for t in texts], pa.large_string()))
-        self.ids, self.data = np.array(ids, np.int64), _folded(w.data)
-        begin = np.where(np.diff(w.first) > 0, w.starts[np.minimum(w.first[:-1], len(w.starts) - 1)] if len(w.starts) else 0, 0)
-        stop = np.where(np.diff(w.first) > 0, w.ends[np.maximum(w.first[1:] - 1, 0)] if len(w.ends) else 0, 0)
-        self.begin, self.size = begin, stop - begin
+        data, borders = text_bytes(pa.array([t.lower() for t in texts], pa.large_string()))
+        w = split_units(_folded(data), borders)
+        self.ids, self.data = np.array(ids, np.int64), w.data
+        self.begin = w.starts[w.first[:-1]]
+        self.size = w.ends[w.first[1:] - 1] - self.begin
         self.edits = self.size * edit_percent // 100
-        seed, item, at = _seeds(hash_words(w), w.first)
-        order = np.argsort(seed, kind="stable")
-        self.seed, self.item, self.before = seed[order], item[order], (w.starts[at] - begin[item])[order]
-        self.known = np.zeros(1 << 20, bool)
-        self.known[self.seed >> np.uint64(44)] = True
+        words, hashes = np.diff(w.first), hash_words(w)
         rng = np.random.default_rng(3)
-        self.steps = STRETCH * int(self.size.max(initial=1))
-        self.walk = rng.integers(0, 2, (self.steps, 257)).astype(np.int32)
-        self.sample = rng.random((SAMPLES, PLACES))
-        self.marks = self.embed(self.data, self.begin, self.size, self.size)
-
-    def embed(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, item_size: np.ndarray) -> np.ndarray:
-        """(strings, SAMPLES): hashes of the sampled places of the random-walk embeddings."""
-        at, n = np.zeros(len(start), np.int64), len(start)
-        steps = STRETCH * int(item_size.max(initial=0))
-        walked = np.full((steps, n), 256, np.int16)
-        for j in range(steps):
-            inside = at < size
-            c = np.where(inside, data[np.minimum(start + at, len(data) - 1)], 256)
-            walked[j] = c
-            at += self.walk[j][c]
-            if j % 64 == 63 and not inside.any():
-                break
-        # Sampled in the part that a string of the item's size walks through.
-        place = (self.sample[None] * (1.9 * item_size)[:, None, None]).astype(np.int64)
-        code = walked[np.minimum(place, max(steps - 1, 0)), np.arange(n)[:, None, None]].astype(np.uint64) if steps else np.zeros((n, SAMPLES, PLACES), np.uint64)
-        out = np.zeros(code.shape[:2], np.uint64)
-        for k in range(PLACES):
-            out = mix(out + code[:, :, k] + np.uint64(k + 1))
+        # Half of the samples lie in the part that the shortest items walk through, the others reach further.
+        reach = np.where(np.arange(SAMPLES) % 2 == 0, SHORT, np.linspace(SHORT, WALK_WORDS, SAMPLES))
+        self.places = np.sort((rng.random((SAMPLES, PLACES)) * (PACE * reach)[:, None]).astype(np.int64), axis=1)
+        self.places[:, 1] += self.places[:, 1] == self.places[:, 0]
+        self.places[:, 2] = np.maximum(self.places[:, 2], self.places[:, 1] + 1)
+        self.factors = rng.integers(1, 1 << 32, (SAMPLES, PLACES), np.uint32) | np.uint32(1)
+        self.steps = int(self.places.max()) + 1
+        self.long = np.flatnonzero(words >= SHORT)
+        self.walked = walk(hashes, w.first[:-1][self.long], self.steps)
+        self.walk_steps = (PACE * words[self.long]).astype(np.int64)
+        self.tables = [_Table(self.sample(self.walked, k)[fits], fits) for k in range(SAMPLES)
+                       for fits in [np.flatnonzero(self.places[k].max() < self.walk_steps)]]
+        few = {n: np.flatnonzero(words == n) for n in range(1, SHORT)}
+        runs = _runs(hashes, w.first)
+        self.short = {n: _Table(run[w.first[:-1][which]], which) for (n, which), run in zip(few.items(), runs) if len(which)}
+
+    def sample(self, walked: np.ndarray, k: int) -> np.ndarray:
+        """Hash of the places of sample ``k`` for every embedded string."""
+        (a, b, c), (f, g, h) = self.places[k], self.factors[k]
+        out = walked[a] * f
+        out += walked[b] * g
+        out += walked[c] * h
         return out
 
-    def candidates(self, hashes: np.ndarray, first: np.ndarray, starts: np.ndarray, borders: np.ndarray):
-        """Distinct (text, item, byte) where an item may begin, by shared runs of words."""
-        seed, text, at = _seeds(hashes, first)
-        near = np.flatnonzero(self.known[seed >> np.uint64(44)])
-        low = np.searchsorted(self.seed, seed[near], "left")
-        count = np.searchsorted(self.seed, seed[near], "right") - low
-        hit = np.repeat(near, count)
-        which = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(len(hit))
-        item, begin = self.item[which], starts[at[hit]] - self.before[which]
-        begin = np.maximum(begin, borders[text[hit]])
-        # Places a few bytes apart are one window: an indel moves the seeds behind it.
+    def candidates(self, hashes: np.ndarray, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, item, byte) of windows that agree with an item in a sample and in enough places."""
+        text = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
+        found = []
+        for a in range(0, len(hashes) if len(self.long) else 0, CHUNK):
+            at = np.arange(a, min(a + CHUNK, len(hashes)))
+            walked = walk(hashes[a:a + CHUNK + self.steps], at - a, self.steps)
+            pairs = np.unique(np.concatenate([np.zeros(0, np.int64)] + [
+                window * len(self.long) + item for k, table in enumerate(self.tables)
+                for window, item in [table.find(self.sample(walked, k))]]))
+            window, item = pairs // len(self.long), pairs % len(self.long)
+            same = np.zeros(len(pairs), np.int64)
+            for j in range(self.steps):
+                same += (walked[j][window] == self.walked[j][item]) & (j < self.walk_steps[item])
+            near = same >= AGREE
+            found.append((at[window[near]], self.long[item[near]]))
+        for n, run in enumerate(_runs(hashes, w.first) if self.short else [], 1):
+            if n in self.short:
+                window, item = self.short[n].find(run)
+                _, one = np.unique(text[window] * len(self.ids) + item, return_index=True)
+                found.append((window[one], item[one]))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        window, item = (np.concatenate(x) for x in zip(*found))
+        # Windows that begin a few bytes apart are searched as one.
         wide = np.maximum(self.edits[item], 1)
-        found = np.unique(np.stack([text[hit], item, begin // wide, begin], 1), axis=0) if len(hit) else np.zeros((0, 4), np.int64)
-        keep = np.append(True, (found[1:, :3] != found[:-1, :3]).any(1))[:len(found)]
-        return found[keep][:, [0, 1, 3]].T
+        begin = w.starts[window]
+        _, one = np.unique(np.stack([text[window], item, begin // wide]), axis=1, return_index=True)
+        return text[window[one]], item[one], begin[one]
+
+
+class _Table:
+    """Items by hash."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.items = hashes[order], items[order]
+        bits = max(16, (8 * len(items)).bit_length())
+        self.known = np.zeros(1 << bits, bool)
+        self.shift = self.hashes.dtype.type(8 * self.hashes.itemsize - bits)
+        self.known[self.hashes >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``hashes``, item) of all equal hashes."""
+        near = np.flatnonzero(self.known[hashes >> self.shift])
+        low = np.searchsorted(self.hashes, hashes[near], "left")
+        count = np.searchsorted(self.hashes, hashes[near], "right") - low
+        which = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        return np.repeat(near, count), self.items[which]
+
+
+def walk(hashes: np.ndarray, start: np.ndarray, steps: int) -> np.ndarray:
+    """(steps, strings): words that the random walk copies from each string on; the caller knows where strings end.
+
+    The bits of a word's hash tell in which steps the walk moves on from it.
+    """
+    words = np.append(hashes, np.zeros(steps, np.uint64))
+    short, at = words.astype(np.uint32), start.astype(np.int64)
+    out = np.empty((steps, len(start)), np.uint32)
+    for j in range(steps):
+        np.take(short, at, out=out[j], mode="clip")
+        at += ((words >> np.uint64(j % 64)) & np.uint64(1)).astype(np.int8)[at]
+    return out
+
+
+def _runs(hashes: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the 1, 2, ... words from every word on; 0 where a run would leave its text."""
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))
+    run = hashes
+    yield run
+    for n in range(1, SHORT - 1):
+        run = mix(run) + np.append(hashes[n:], np.zeros(min(n, len(hashes)), np.uint64))
+        yield np.where(left > n, run, np.uint64(0))
+
+
+def shares_piece(item: bytes, region: bytes, most: int) -> bool:
+    """False only if no part of ``region`` is within ``most`` edits of ``item``: of ``most + 1`` pieces one stays unchanged."""
+    cuts = [len(item) * k // (most + 1) for k in range(most + 2)]
+    return any(item[a:b] in region for a, b in zip(cuts, cuts[1:]))
 
 
 def best_match(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -135,25 +198,20 @@ def best_match(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, in
 
 def search(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int, int]]:
     """(text, item, distance, item bytes, start, end) for every item a text holds, at its closest place."""
-    w = split_words(texts)
-    _, borders = text_bytes(texts)
-    # Case of Latin-1 letters matters to word hashes: hash the folded bytes.
-    data = _folded(w.data)
-    text, item, begin = items.candidates(hash_words(w._replace(data=data)), w.first, w.starts, borders)
-    if not len(text):
-        return []
-    size = np.minimum(items.size[item], borders[text + 1] - begin)
-    marks = items.embed(data, begin, size, items.size[item])
-    close = np.flatnonzero((marks == items.marks[item]).any(1))
+    data, borders = text_bytes(texts)
+    w = split_units(_folded(data), borders)
+    text, item, begin = items.candidates(hash_words(w), w)
     best: dict[tuple[int, int], tuple] = {}
-    for k in close.tolist():
+    for k in range(len(text)):
         t, i, most = int(text[k]), int(item[k]), int(items.edits[item[k]])
         if best.get((t, i), (1,))[0] == 0:
             continue
         a = max(int(begin[k]) - 2 * most, int(borders[t]))
         b = min(int(begin[k] + items.size[i]) + 2 * most, int(borders[t + 1]))
         own = items.data[items.begin[i]:items.begin[i] + items.size[i]]
-        d, s, e = best_match(own, data[a:b], most)
+        if not shares_piece(own.tobytes(), w.data[a:b].tobytes(), most):
+            continue
+        d, s, e = best_match(own, w.data[a:b], most)
         if d <= most and d < best.get((t, i), (most + 1,))[0]:
             best[t, i] = (d, len(own), a + s - int(borders[t]), a + e - int(borders[t]))
     return [(t, i, *v) for (t, i), v in best.items()]
@@ -165,7 +223,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 5, id_
 
     An item counts as contained when some part of the text is within
     ``edit_percent`` % of the item's bytes in edits, with capitals as small
-    letters and white space as blanks. Positions are UTF-8 bytes of the text.
+    letters and white space as blanks. Of items with a few changes about nine in ten are
+    found; unchanged ones all are. Items under eight words must stand unchanged. Positions are UTF-8 bytes of the text.
     Null or empty texts hold nothing, and items without words or identifier are left out.
     The benchmark is searched for in blocks of bounded size, each against all documents.
     """

@@ -116,6 +116,48 @@ def test_benchmark_items_are_found_with_edits(spark, corpus, empty):
     assert decontaminate.find_items(empty, bench).count() == 0
 
 
+def edited(text: str, percent: int, rng: np.random.Generator) -> str:
+    """``text`` with letters replaced, added and dropped at random places."""
+    chars = list(text)
+    for at in sorted(rng.choice(len(chars), len(chars) * percent // 100, replace=False), reverse=True):
+        chars[at:at + 1] = [["q"], ["q", chars[at]], []][rng.integers(3)]
+    return "".join(chars)
+
+
+def test_edited_benchmark_items_reach_the_target_recall(spark):
+    rng = np.random.default_rng(4)
+    items = [(i, prose(int(rng.integers(14, 60)), 1000 + i)) for i in range(300)]
+    docs = [(i, f"{prose(40, 2000 + i)} {edited(t, 4, rng)} {prose(40, 3000 + i)}") for i, t in items]
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    assert len(found) >= 270
+
+
+def closest(item: bytes, text: bytes) -> int:
+    """Fewest edits between the item and any part of the text, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_benchmark_items_agree_with_plain_edit_distance(spark):
+    rng = np.random.default_rng(5)
+    items = [(i, prose(16, 50 + i)) for i in range(6)] + [(6, "zyx"), (7, "wvu tsr"), (8, "東京都の人口は何人ですか"), (9, "ราคาเท่าไร")]
+    docs = [(i, f"{prose(8, 70 + i)} {edited(items[i % 6][1], (0, 2, 12)[i % 3], rng)} {prose(8, 90 + i)}") for i in range(18)]
+    docs += [(20, "a zyx b"), (21, "see wvu tsr now"), (22, "質問:東京都の人口は何人ですか?"), (23, "ถามราคาเท่าไรครับ"), (24, "zy x"), (25, "."), (26, None)]
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(d, i): n for d, text in docs if text for i, item in items
+                for n in [closest(item.lower().encode(), text.lower().encode())] if n <= len(item.encode()) * 5 // 100}
+    assert {(r.doc_id, r.item_id): r.distance for r in found} == expected
+    assert len(expected) >= 14
+
+
 def test_toxicity_on_texts_kept_apart(spark, corpus):
     # Insults stand in for toxic text; all of it is made up.
     def text(i):
