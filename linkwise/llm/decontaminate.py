@@ -29,7 +29,7 @@ WALK_WORDS, PACE = 32, 1.7
 # Items with fewer words are found where their words stand unchanged.
 SHORT = 8
 # Windows that are embedded at once.
-CHUNK = 1 << 14
+CHUNK = 1 << 16
 # Bytes of benchmark text that a task searches for at once.
 BLOCK_BYTES = 16 << 20
 
@@ -139,7 +139,7 @@ class _Table:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place in ``hashes``, item) of all equal hashes."""
-        near = np.flatnonzero(self.known[hashes >> self.shift])
+        near = np.flatnonzero(self.known.take((hashes >> self.shift).astype(np.int64), mode="clip"))
         low = np.searchsorted(self.hashes, hashes[near], "left")
         count = np.searchsorted(self.hashes, hashes[near], "right") - low
         which = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
@@ -152,11 +152,14 @@ def walk(hashes: np.ndarray, start: np.ndarray, steps: int) -> np.ndarray:
     The bits of a word's hash tell in which steps the walk moves on from it.
     """
     words = np.append(hashes, np.zeros(steps, np.uint64))
-    short, at = words.astype(np.uint32), start.astype(np.int64)
+    at, here, move = start.astype(np.int64), np.empty(len(start), np.uint64), np.empty(len(start), np.uint64)
     out = np.empty((steps, len(start)), np.uint32)
     for j in range(steps):
-        np.take(short, at, out=out[j], mode="clip")
-        at += ((words >> np.uint64(j % 64)) & np.uint64(1)).astype(np.int8)[at]
+        np.take(words, at, out=here, mode="clip")
+        out[j] = here
+        np.right_shift(here, np.uint64(j % 64), out=move)
+        move &= np.uint64(1)
+        at += move.view(np.int64)
     return out
 
 
