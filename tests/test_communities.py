@@ -47,6 +47,21 @@ def test_planted_communities(spark):
     assert again == part and q2 == q
 
 
+def test_communities_of_a_projection_equal_those_of_its_pairs(spark, monkeypatch):
+    rnd, n = random.Random(3), 1100  # more than one block of the matrix
+    members = [(f"u{u}", f"k{u % 3 * 3 + rnd.randrange(3)}") for u in range(n) for _ in range(2)] + [("u0", "k8")]
+    who = {}
+    for u, k in members:
+        who.setdefault(k, set()).add(u)
+    pairs = sorted({(a, b) for us in who.values() for a in us for b in us if a < b})
+    nodes = [f"u{u}" for u in range(n + 2)]
+    ids, df = spark.createDataFrame([(x,) for x in nodes], "id string"), spark.createDataFrame(members, "id string, shared string")
+    want = M.louvain(ids, spark.createDataFrame(pairs, "src string, dst string"), max_levels=2, max_rounds=2).collect()
+    monkeypatch.setattr(M, "louvain", None)  # the pairs must not be built
+    got = M.projection_communities(ids, df, max_levels=2, max_rounds=2).collect()
+    assert sorted(got) == sorted(want) and len(got) == n + 2
+
+
 def test_summaries(spark):
     part = spark.createDataFrame([("A", 0), ("B", 0), ("C", 0), ("D", 1)], "id string, community bigint")
     users = spark.createDataFrame([("u1", 0)], "id string, community bigint")
