@@ -71,3 +71,12 @@ def test_groups_equal_comparison_of_all_pairs(spark):
              len(set().union(*[p for (a, _), p in met.items() if a == u]))) for u in group}
     assert {tuple(r) for r in coordination.coordinated_reviewers(df).collect()} == want and len(want) > 6
     assert coordination.coordinated_reviewers(df.limit(0)).count() == 0
+
+
+def test_users_of_popular_products_are_not_all_compared(spark):
+    """600 made-up users review the same three products, one every two days; only those within a week meet."""
+    day = 86_400_000_000
+    near = spark.range(600).selectExpr("id AS u", "explode(array(1L, 2L, 3L)) AS p", f"id * 2 * {day} + p AS at", "3L AS m", "2L AS needed")
+    pairs = {tuple(r) for r in coordination._candidates(near, 7 * day).collect()}
+    assert {(a, b) for a in range(600) for b in range(a + 1, min(600, a + 4))} <= pairs
+    assert len(pairs) < 600 * 30
