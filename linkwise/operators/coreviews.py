@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Products of one user that one task pairs up with as many others.
+from linkwise.operators.indexing import with_dense_index
+
+# Most products of one user in a list that meets the others.
 BLOCK = 2_000
+# Number of most active users that are known by a bit of their own in each product.
+HEAVY = 63
+# Pairs of products that one task counts.
+PAIRS_PER_TASK = 2_000_000
+# Up to this many products, what is known of each (four numbers) is sent to every task.
+BROADCAST_PRODUCTS = 4_000_000
 
 
 def reviewer_counts(edges: DataFrame) -> DataFrame:
@@ -16,25 +26,61 @@ def reviewer_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
 
 
+def number_products(edges: DataFrame, needs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products numbered from the least to the most reviewed, and the (user_id, p) rows from which their pairs are found.
+
+    ``needs`` (product_id, reviewers, need): a pair counts if it shares at least ``need`` users, for both
+    products. Such a pair still shares a user when each product leaves out its need - 1 most
+    active users. These make most pairs, so they are left out where they are among the :data:`HEAVY` most active of
+    all; ``heavy`` has a bit for each of those in a product, ``spared`` for those left out.
+    """
+    active = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user_id").take(HEAVY)
+    bits = F.broadcast(edges.sparkSession.createDataFrame([(r.user_id, 1 << i) for i, r in enumerate(active)], "user_id string, bit long"))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda x, y: x + y)
+    marks = edges.join(bits, "user_id").groupBy("product_id").agg(F.sort_array(F.collect_list("bit")).alias("bits"))
+    products = (with_dense_index(needs.where("need <= reviewers"), ["reviewers", "product_id"], "p").join(marks, "product_id", "left")
+                .withColumn("bits", F.coalesce("bits", F.array().cast("array<long>")))
+                .select(F.col("p").cast("int").alias("p"), "product_id", "reviewers", F.col("need").cast("int").alias("need"),
+                        total(F.col("bits")).alias("heavy"), total(F.slice("bits", 1, F.col("need").cast("int") - 1)).alias("spared"))
+                .checkpoint())
+    rows = (edges.join(products.select("product_id", "p", "spared"), "product_id").join(bits, "user_id", "left")
+            .where(F.col("spared").bitwiseAND(F.coalesce("bit", F.lit(0))) == 0).select("user_id", "p").checkpoint())
+    return products, rows
+
+
+def _common(edges: DataFrame, needs: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(product_u, a, product_v, b, common) of all pairs that share enough users, with both products' reviewers.
+
+    Every task counts the pairs of some products. It gets the lists of products of their users, so
+    no table of pairs is shuffled. A pair belongs to the less reviewed product, which keeps popular ones from filling a task.
+    """
+    products, rows = number_products(edges, needs)
+    sizes = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = math.ceil((sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 1) / PAIRS_PER_TASK)
+    own = rows.groupBy("user_id", F.pmod(F.hash("p"), F.lit(parts)).alias("part")).agg(F.collect_list("p").alias("own"))
+    others = (rows.join(sizes, "user_id").groupBy("user_id", F.pmod(F.hash("p"), F.ceil(F.col("n") / block)))
+              .agg(F.collect_list("p").alias("others")))
+    seen = (own.join(others, "user_id").select("part", "own", "others").repartition(parts, "part")
+            .select("part", F.explode("own").alias("x"), "others").select("part", "x", F.explode("others").alias("y")).where("x < y")
+            .groupBy("part", "x", "y").agg(F.count(F.lit(1)).alias("seen")))
+    send = F.broadcast if products.count() <= BROADCAST_PRODUCTS else lambda df: df
+    for end in ("x", "y"):
+        seen = seen.join(send(products.select(F.col("p").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("need", "heavy", "spared")])), end)
+    left_out = F.col("heavy_x").bitwiseAND(F.col("heavy_y")).bitwiseAND(F.col("spared_x").bitwiseOR(F.col("spared_y")))
+    found = (seen.select("x", "y", (F.col("seen") + F.bit_count(left_out)).alias("common"), F.greatest("need_x", "need_y").alias("need"))
+             .where("common >= need"))
+    for end in ("x", "y"):
+        found = found.join(products.select(F.col("p").alias(end), F.struct("product_id", "reviewers").alias(f"of_{end}")), end)
+    u, v = F.least("of_x", "of_y"), F.greatest("of_x", "of_y")
+    return found.select(u.product_id.alias("product_u"), u.reviewers.alias("a"), v.product_id.alias("product_v"), v.reviewers.alias("b"), "common")
+
+
 def common_reviewers(edges: DataFrame, min_common: int = 1, block: int = BLOCK) -> DataFrame:
     """(product_u, product_v, common) for product_u < product_v that share at least ``min_common`` users.
 
-    ``edges``: distinct (user_id, product_id). A user with n products makes
-    n^2 / 2 pairs. So that no task has to build all pairs of a heavy user, the
-    user's products are dealt into blocks and every two blocks meet on their own.
-    Products with fewer than ``min_common`` reviewers can't qualify and are left out first.
+    ``edges``: distinct (user_id, product_id).
     """
-    if min_common > 1:
-        edges = edges.join(reviewer_counts(edges).where(F.col("reviewers") >= min_common), "product_id", "left_semi")
-    sizes = edges.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
-    dealt = (edges.join(sizes.where("n > 1"), "user_id")
-             .withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    left = dealt.select("user_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("product_id").alias("product_u"))
-    right = dealt.select("user_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("product_id").alias("product_v"))
-    pairs = left.join(right, ["user_id", "i", "j"]).where("product_u < product_v")
-    return (pairs.groupBy("product_u", "product_v").agg(F.count(F.lit(1)).alias("common"))
-            .where(F.col("common") >= min_common))
+    return _common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)), block).select("product_u", "product_v", "common")
 
 
 def also_reviewed(edges: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
@@ -43,10 +89,7 @@ def also_reviewed(edges: DataFrame, k: int = 10, min_common: int = 2) -> DataFra
     Similarity is the number of shared users over that of users with at least
     one of the two; ties go to more shared users, then to the smaller id.
     """
-    sizes = reviewer_counts(edges).checkpoint()
-    pairs = (common_reviewers(edges, min_common)
-             .join(sizes.select(F.col("product_id").alias("product_u"), F.col("reviewers").alias("a")), "product_u")
-             .join(sizes.select(F.col("product_id").alias("product_v"), F.col("reviewers").alias("b")), "product_v")
+    pairs = (_common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)))
              .withColumn("jaccard", F.col("common") / (F.col("a") + F.col("b") - F.col("common"))))
     both = pairs.select("common", "jaccard", F.explode(F.array(
         F.struct(F.col("product_u").alias("product_id"), F.col("product_v").alias("also_id")),
@@ -89,6 +132,21 @@ def log10_overlap_chance(users, a, b, common) -> np.ndarray:
     return (first + np.log(total)) / np.log(10)
 
 
+def fewest_shared(users: int, reviewers, bound: float) -> np.ndarray:
+    """The fewest shared users, for products with ``reviewers`` of all ``users``, whose chance can have a log10 below ``bound``.
+
+    The chance is least with a partner all of whose users are shared. More than ``reviewers`` means never.
+    """
+    a, f = np.asarray(reviewers, np.float64), _log_factorial
+    # A little above the bound, since large logarithms are rounded.
+    rare = lambda c: (f(a) - f(a - c) + f(users - c) - f(np.full_like(a, users))) / np.log(10) < bound + 1e-5
+    low, high = np.zeros_like(a), a.copy()
+    while (high - low > 1).any():
+        middle = np.floor((low + high) / 2)
+        low, high = np.where(rare(middle), low, middle), np.where(rare(middle), middle, high)
+    return np.where(rare(high), high, a + 1).astype(np.int64)
+
+
 def significant_links(edges: DataFrame, level: float = 0.01) -> DataFrame:
     """(product_u, product_v, common, expected, log10_p): pairs that share more users than chance explains.
 
@@ -102,11 +160,9 @@ def significant_links(edges: DataFrame, level: float = 0.01) -> DataFrame:
         bound = 0.0
     else:
         bound = float(np.log10(level) - np.log10(products * (products - 1) / 2))
+    need = F.pandas_udf(lambda a: pd.Series(fewest_shared(users, a, bound)), "long")
     chance = F.pandas_udf(lambda a, b, c: pd.Series(log10_overlap_chance(np.full(len(a), users), a, b, c)), "double")
-    pairs = (common_reviewers(edges)
-             .join(sizes.select(F.col("product_id").alias("product_u"), F.col("reviewers").alias("a")), "product_u")
-             .join(sizes.select(F.col("product_id").alias("product_v"), F.col("reviewers").alias("b")), "product_v")
-             .withColumn("expected", F.col("a") * F.col("b") / F.lit(float(users))))
+    pairs = _common(edges, sizes.withColumn("need", need("reviewers"))).withColumn("expected", F.col("a") * F.col("b") / F.lit(float(users)))
     # An overlap up to the expected one is never rare; this spares most pairs of popular products.
     return (pairs.where("common > expected").withColumn("log10_p", chance("a", "b", "common")).where(F.col("log10_p") < bound)
             .select("product_u", "product_v", "common", "expected", "log10_p"))

@@ -76,6 +76,25 @@ def test_partners_and_links_by_shared_reviewers(spark, monkeypatch, block):
         assert v == pytest.approx(expected[k], rel=1e-9)
 
 
+def test_very_active_users_do_not_make_pairs_that_cannot_count(spark):
+    # u0 has all products, the others have one each: only s0 and s1 share more than u0.
+    edges = [("u0", f"p{i}") for i in range(200)] + [(f"u{i % 50 + 1}-{i}", f"p{i}") for i in range(200)]
+    edges += [(u, p) for u in ("u0", "s", "t") for p in ("s0", "s1")]
+    df = spark.createDataFrame(edges, "user_id string, product_id string")
+    needs = coreviews.reviewer_counts(df).selectExpr("*", "2 AS need")
+    rows = coreviews.number_products(df, needs)[1]
+    met = sum(n * (n - 1) // 2 for n in Counter(r.user_id for r in rows.collect()).values())
+    assert met <= 2
+    assert [tuple(r) for r in coreviews.common_reviewers(df, 2).collect()] == [("s0", "s1", 3)]
+
+
+def test_fewest_shared_users_of_a_rare_link():
+    users, bound = 60, -4.0
+    for a, got in enumerate(coreviews.fewest_shared(users, np.arange(1, 61), bound), 1):
+        rare = [c for c in range(1, a + 1) if math.log10(Fraction(math.comb(a, c), math.comb(users, c))) < bound]
+        assert got == (rare[0] if rare else a + 1)
+
+
 def test_chance_of_very_rare_overlaps():
     got = coreviews.log10_overlap_chance([10**9, 50, 50], [5000, 30, 30], [4000, 25, 25], [3000, 5, 25])
     exact = math.comb(30, 25) / math.comb(50, 25)
