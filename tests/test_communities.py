@@ -7,6 +7,7 @@ import random
 import pytest
 
 from linkwise.operators import community as M
+from linkwise.operators import graph as G
 
 
 def _run(spark, nodes, edges):
@@ -62,6 +63,17 @@ def test_communities_of_a_projection_equal_those_of_its_pairs(spark, monkeypatch
     assert sorted(got) == sorted(want) and len(got) == n + 2
 
 
+def test_projection_without_joining_edges(spark, monkeypatch):
+    rnd = random.Random(3)
+    edges = sorted({(f"u{rnd.randrange(1500)}", f"p{rnd.randrange(300)}") for _ in range(2500)} | {("alone", "p-own"), ("é", "p1")})
+    df = spark.createDataFrame(edges, "user_id string, product_id string")
+    want = [sorted(map(tuple, project(df).collect())) for project in (G.project_users, G.project_products)]
+    monkeypatch.setattr(G, "JOINED_PAIRS", 0)
+    monkeypatch.setattr(G, "pays_off", lambda n, members, least: least == 0)
+    got = [sorted(map(tuple, project(df).collect())) for project in (G.project_users, G.project_products)]
+    assert got == want and want[0] and want[1]
+
+
 def test_summaries(spark):
     part = spark.createDataFrame([("A", 0), ("B", 0), ("C", 0), ("D", 1)], "id string, community bigint")
     users = spark.createDataFrame([("u1", 0)], "id string, community bigint")
