@@ -17,7 +17,7 @@ BLOCK = 2_000
 HEAVY = 63
 # Pairs of products that one task counts.
 PAIRS_PER_TASK = 2_000_000
-# Up to this many products, what is known of each (four numbers) is sent to every task.
+# Up to this many products, what is known of each (six numbers) is sent to every task.
 BROADCAST_PRODUCTS = 4_000_000
 
 
@@ -27,7 +27,7 @@ def reviewer_counts(edges: DataFrame) -> DataFrame:
 
 
 def number_products(edges: DataFrame, needs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Products numbered from the least to the most reviewed, and the (user_id, p) rows from which their pairs are found.
+    """Products numbered from the least to the most reviewed, with their place in the order of ids, and the (user_id, p) rows from which their pairs are found.
 
     ``needs`` (product_id, reviewers, need): a pair counts if it shares at least ``need`` users, for both
     products. Such a pair still shares a user when each product leaves out its need - 1 most
@@ -38,9 +38,10 @@ def number_products(edges: DataFrame, needs: DataFrame) -> tuple[DataFrame, Data
     bits = F.broadcast(edges.sparkSession.createDataFrame([(r.user_id, 1 << i) for i, r in enumerate(active)], "user_id string, bit long"))
     total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda x, y: x + y)
     marks = edges.join(bits, "user_id").groupBy("product_id").agg(F.sort_array(F.collect_list("bit")).alias("bits"))
-    products = (with_dense_index(needs.where("need <= reviewers"), ["reviewers", "product_id"], "p").join(marks, "product_id", "left")
+    placed = with_dense_index(needs.where("need <= reviewers"), ["product_id"], "place")
+    products = (with_dense_index(placed, ["reviewers", "place"], "p").join(marks, "product_id", "left")
                 .withColumn("bits", F.coalesce("bits", F.array().cast("array<long>")))
-                .select(F.col("p").cast("int").alias("p"), "product_id", "reviewers", F.col("need").cast("int").alias("need"),
+                .select(F.col("p").cast("int").alias("p"), "place", "product_id", "reviewers", F.col("need").cast("int").alias("need"),
                         total(F.col("bits")).alias("heavy"), total(F.slice("bits", 1, F.col("need").cast("int") - 1)).alias("spared"))
                 .checkpoint())
     rows = (edges.join(products.select("product_id", "p", "spared"), "product_id").join(bits, "user_id", "left")
@@ -48,8 +49,10 @@ def number_products(edges: DataFrame, needs: DataFrame) -> tuple[DataFrame, Data
     return products, rows
 
 
-def _common(edges: DataFrame, needs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(product_u, a, product_v, b, common) of all pairs that share enough users, with both products' reviewers.
+def _common(edges: DataFrame, needs: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """(u, a, v, b, common) of all pairs that share enough users, and the products.
+
+    ``u`` and ``v`` are the places of both, ``a`` and ``b`` their reviewers.
 
     Every task counts the pairs of some products. It gets the lists of products of their users, so
     no table of pairs is shuffled. A pair belongs to the less reviewed product, which keeps popular ones from filling a task.
@@ -60,19 +63,25 @@ def _common(edges: DataFrame, needs: DataFrame, block: int = BLOCK) -> DataFrame
     own = rows.groupBy("user_id", F.pmod(F.hash("p"), F.lit(parts)).alias("part")).agg(F.collect_list("p").alias("own"))
     others = (rows.join(sizes, "user_id").groupBy("user_id", F.pmod(F.hash("p"), F.ceil(F.col("n") / block)))
               .agg(F.collect_list("p").alias("others")))
-    seen = (own.join(others, "user_id").select("part", "own", "others").repartition(parts, "part")
+    seen = (own.join(others, "user_id").select("part", "own", "others").repartitionById(parts, "part")
             .select("part", F.explode("own").alias("x"), "others").select("part", "x", F.explode("others").alias("y")).where("x < y")
             .groupBy("part", "x", "y").agg(F.count(F.lit(1)).alias("seen")))
     send = F.broadcast if products.count() <= BROADCAST_PRODUCTS else lambda df: df
     for end in ("x", "y"):
-        seen = seen.join(send(products.select(F.col("p").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("need", "heavy", "spared")])), end)
+        seen = seen.join(send(products.select(F.col("p").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("need", "heavy", "spared", "place", "reviewers")])), end)
     left_out = F.col("heavy_x").bitwiseAND(F.col("heavy_y")).bitwiseAND(F.col("spared_x").bitwiseOR(F.col("spared_y")))
-    found = (seen.select("x", "y", (F.col("seen") + F.bit_count(left_out)).alias("common"), F.greatest("need_x", "need_y").alias("need"))
-             .where("common >= need"))
-    for end in ("x", "y"):
-        found = found.join(products.select(F.col("p").alias(end), F.struct("product_id", "reviewers").alias(f"of_{end}")), end)
-    u, v = F.least("of_x", "of_y"), F.greatest("of_x", "of_y")
-    return found.select(u.product_id.alias("product_u"), u.reviewers.alias("a"), v.product_id.alias("product_v"), v.reviewers.alias("b"), "common")
+    in_order = F.col("place_x") < F.col("place_y")
+    pick = lambda c, first, then: F.when(in_order, F.col(f"{c}_{first}")).otherwise(F.col(f"{c}_{then}"))
+    return seen.withColumn("common", F.col("seen") + F.bit_count(left_out)).where(F.col("common") >= F.greatest("need_x", "need_y")).select(
+        pick("place", "x", "y").alias("u"), pick("reviewers", "x", "y").alias("a"),
+        pick("place", "y", "x").alias("v"), pick("reviewers", "y", "x").alias("b"), "common"), products
+
+
+def _named(rows: DataFrame, products: DataFrame, **names: str) -> DataFrame:
+    """``rows`` with the ids of the products whose places are in the columns ``names``, under the names given there."""
+    for place, name in names.items():
+        rows = rows.join(products.select(F.col("place").alias(place), F.col("product_id").alias(name)), place)
+    return rows
 
 
 def common_reviewers(edges: DataFrame, min_common: int = 1, block: int = BLOCK) -> DataFrame:
@@ -80,7 +89,8 @@ def common_reviewers(edges: DataFrame, min_common: int = 1, block: int = BLOCK)
 
     ``edges``: distinct (user_id, product_id).
     """
-    return _common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)), block).select("product_u", "product_v", "common")
+    found = _common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)), block)
+    return _named(*found, u="product_u", v="product_v").select("product_u", "product_v", "common")
 
 
 def also_reviewed(edges: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
@@ -89,14 +99,14 @@ def also_reviewed(edges: DataFrame, k: int = 10, min_common: int = 2) -> DataFra
     Similarity is the number of shared users over that of users with at least
     one of the two; ties go to more shared users, then to the smaller id.
     """
-    pairs = (_common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)))
-             .withColumn("jaccard", F.col("common") / (F.col("a") + F.col("b") - F.col("common"))))
+    pairs, products = _common(edges, reviewer_counts(edges).withColumn("need", F.lit(min_common)))
+    pairs = pairs.withColumn("jaccard", F.col("common") / (F.col("a") + F.col("b") - F.col("common")))
     both = pairs.select("common", "jaccard", F.explode(F.array(
-        F.struct(F.col("product_u").alias("product_id"), F.col("product_v").alias("also_id")),
-        F.struct(F.col("product_v").alias("product_id"), F.col("product_u").alias("also_id")))).alias("ends"))
-    order = Window.partitionBy("product_id").orderBy(F.desc("jaccard"), F.desc("common"), "also_id")
-    return (both.select("ends.*", "common", "jaccard").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("product_id", "rank", "also_id", "common", "jaccard"))
+        F.struct(F.col("u").alias("product"), F.col("v").alias("also")),
+        F.struct(F.col("v").alias("product"), F.col("u").alias("also")))).alias("ends"))
+    order = Window.partitionBy("product").orderBy(F.desc("jaccard"), F.desc("common"), "also")
+    top = both.select("ends.*", "common", "jaccard").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return _named(top, products, product="product_id", also="also_id").select("product_id", "rank", "also_id", "common", "jaccard")
 
 
 def _log_factorial(n: np.ndarray) -> np.ndarray:
@@ -162,7 +172,9 @@ def significant_links(edges: DataFrame, level: float = 0.01) -> DataFrame:
         bound = float(np.log10(level) - np.log10(products * (products - 1) / 2))
     need = F.pandas_udf(lambda a: pd.Series(fewest_shared(users, a, bound)), "long")
     chance = F.pandas_udf(lambda a, b, c: pd.Series(log10_overlap_chance(np.full(len(a), users), a, b, c)), "double")
-    pairs = _common(edges, sizes.withColumn("need", need("reviewers"))).withColumn("expected", F.col("a") * F.col("b") / F.lit(float(users)))
+    pairs, known = _common(edges, sizes.withColumn("need", need("reviewers")))
+    pairs = pairs.withColumn("expected", F.col("a") * F.col("b") / F.lit(float(users)))
     # An overlap up to the expected one is never rare; this spares most pairs of popular products.
-    return (pairs.where("common > expected").withColumn("log10_p", chance("a", "b", "common")).where(F.col("log10_p") < bound)
+    links = pairs.where("common > expected").withColumn("log10_p", chance("a", "b", "common")).where(F.col("log10_p") < bound)
+    return (_named(links, known, u="product_u", v="product_v")
             .select("product_u", "product_v", "common", "expected", "log10_p"))
