@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -27,6 +28,16 @@ def test_two_triangles(spark):
     assert (part["0"], part["3"], part["9"]) == (0, 1, 2)
 
 
+def test_rounds_keep_the_size_known_to_the_planner(spark, capsys):
+    nodes = spark.createDataFrame([(f"{i:02}",) for i in range(8)], "id string")
+    ring = spark.createDataFrame([(f"{i:02}", f"{(i + 1) % 8:02}") for i in range(8)], "src string, dst string")
+    found = M.louvain(nodes, ring)
+    capsys.readouterr()
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([\d.E+]+ \w+)", capsys.readouterr().out)
+    assert sizes and all(s.endswith((" B", " KiB")) and "E" not in s for s in sizes)
+
+
 def test_planted_communities(spark):
     rnd = random.Random(5)
     groups = [[f"g{g}n{i}" for i in range(8)] for g in range(4)]
