@@ -107,3 +107,15 @@ def test_all_pairs_enumerates_each_pair_once(spark):
         pairs = [tuple(r) for r in L.all_pairs(nodes).collect()]
         assert len(pairs) == len(set(pairs)) == n * (n - 1) // 2
         assert all(u < v for u, v in pairs)
+
+
+def test_pagerank_needs_no_long_swing_between_users_and_products(spark):
+    users, products = [f"u{i}" for i in range(12)], ["A", "B"]
+    vertices = spark.createDataFrame([("user", u) for u in users + ["alone"]] + [("product", p) for p in products], "type string, id string")
+    edges = spark.createDataFrame([(u, p) for u in users for p in products], "user_id string, product_id string")
+    got = {r.id: r.pagerank for r in C.pagerank(C.index_graph(vertices, edges), tol=1e-9, absolute_tol=True, max_iter=4).collect()}
+    # x = t + 0.85 * 2 * y / 12 for a user, y = t + 0.85 * 12 * x / 2 for a product, t for the vertex alone
+    t = got["alone"]
+    assert got["u0"] == pytest.approx(t + 0.85 * 2 * got["A"] / 12)
+    assert got["A"] == pytest.approx(t + 0.85 * 12 * got["u0"] / 2)
+    assert sum(got.values()) == pytest.approx(1.0)
